@@ -131,19 +131,26 @@ def flag_backfill(df: DataFrame, threshold_s: float = config.BACKFILL_THRESHOLD_
     return df.withColumn("is_backfill", F.coalesce(F.col("lag_s") > F.lit(float(threshold_s)), F.lit(False)))
 
 
-def to_readings(parsed: DataFrame, status_topic: str = config.STATUS_TOPIC, **time_rules) -> DataFrame:
-    """Typed readings of accepted non-status messages, in the stored column order."""
+def to_readings(
+    parsed: DataFrame, status_topic: str = config.STATUS_TOPIC, keys=("ingest_seq",), **time_rules
+) -> DataFrame:
+    """Typed readings of accepted non-status messages, in the stored column order.
+
+    ``keys`` name the columns identifying a source message; spool lines use
+    ``file`` and ``line_no`` in place of ``ingest_seq``.
+    """
     sensor = sensor_messages(parsed, status_topic)
     f = F.col("f")
     cols = [
-        F.col("ingest_seq"), F.col("received_at"), F.col("f"),
+        *[F.col(k) for k in keys], F.col("received_at"), F.col("f"),
         device_name(f).alias("device"), sensor_type(f).alias("sensor_type"), ip_address(f).alias("ip"),
         *[J.number_or_null(f[m]).alias(m) for m in config.MEASURES],
         F.to_json(F.col("v")).alias("payload"),
     ]
     readings = resolve_event_time(sensor.select(*cols), **time_rules)
     readings = flag_backfill(readings).withColumn("event_date", F.to_date(F.col("event_time")))
-    return readings.select(*READING_COLUMNS)
+    columns = [c for c in READING_COLUMNS if c != "ingest_seq"]
+    return readings.select(*keys, *columns)
 
 
 def heartbeats(parsed: DataFrame) -> DataFrame:
