@@ -76,3 +76,32 @@ def ensure_parent(path: str) -> None:
         path = path[5:]
     if path.startswith("/"):
         os.makedirs(os.path.dirname(path), exist_ok=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by pandas-backed state functions).
+
+    The package is zipped once per Spark context into the work root and
+    added with ``addPyFile``, which is how executors on a cluster get it too.
+    """
+    import zipfile
+
+    import fleetlake
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(fleetlake.__file__))
+    target = tempfile.mkdtemp(prefix="fleetlake-py-")
+    archive = os.path.join(target, "fleetlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
