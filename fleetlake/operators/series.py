@@ -196,8 +196,10 @@ def hourly_stats(readings: DataFrame, fields=("lux", "temperature", "humidity",
     ).select("device", "hour", "m.field", "m.value").filter(F.col("value").isNotNull())
     exact = F.col("value").try_cast("decimal(28,8)")
     agg = long.groupBy("device", "field", "hour").agg(
-        F.count("value").alias("n"), F.avg(exact).alias("__dec"), F.count(exact).alias("__k"),
+        F.count("value").alias("n"), F.try_sum(exact).alias("__dec"), F.count(exact).alias("__k"),
         F.avg("value").alias("__f"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
     )
-    mean = F.when(F.col("__k") == F.col("n"), F.col("__dec").cast("double")).otherwise(F.col("__f"))
+    # The exact decimal sum divided once in floating point.
+    exact_mean = F.col("__dec").cast("double") / F.col("n")
+    mean = F.when((F.col("__k") == F.col("n")) & F.col("__dec").isNotNull(), exact_mean).otherwise(F.col("__f"))
     return agg.select("device", "field", "hour", "n", mean.alias("avg_value"), "min_value", "max_value")
