@@ -29,7 +29,11 @@ _INF = f"([:\\[,]{_WS}*+)(-?)Infinity(?={_WS}*+[,\\]}}])"
 
 
 def strip_ws(text: Column) -> Column:
-    return F.regexp_replace(text, f"^{_WS}+|{_WS}+$", "")
+    return F.btrim(text, F.lit(" \t\n\r"))
+
+
+def has_non_finite(text: Column) -> Column:
+    return text.contains("NaN") | text.contains("Infinity")
 
 
 def with_non_finite_fixed(text: Column) -> Column:
@@ -37,24 +41,27 @@ def with_non_finite_fixed(text: Column) -> Column:
     return F.regexp_replace(fixed, _INF, "$1$21e999")
 
 
-def parse_strict(text: Column) -> Column:
-    """Parse ``text`` into a variant, null unless it is valid JSON (NaN allowed)."""
-    first = F.try_parse_json(text)
-    retry = text.contains("NaN") | text.contains("Infinity")
-    return F.when(first.isNotNull(), first).when(retry, F.try_parse_json(with_non_finite_fixed(text)))
+def parse_strict(text: Column, fixed: Column | None = None) -> Column:
+    """Parse ``text`` into a variant, null unless it is valid JSON (NaN allowed).
+
+    ``fixed`` is ``text`` with non-finite tokens rewritten; it is only parsed
+    when ``text`` itself does not parse.
+    """
+    if fixed is None:
+        fixed = with_non_finite_fixed(text)
+    return F.coalesce(F.try_parse_json(text), F.when(has_non_finite(text), F.try_parse_json(fixed)))
 
 
 def is_single_value(text: Column) -> Column:
     """True when nothing but white space follows the first JSON value in ``text``.
 
-    Assumes ``text`` parsed.  Fast path: a single ``}`` that ends the trimmed
-    text closes the only object.  Otherwise string literals are blanked, runs
-    of other characters collapse to one token, and a depth scan checks that the
-    first value closes exactly at the end.
+    Assumes ``text`` parsed.  Fast path: the first ``}`` is the last character
+    of the trimmed text, so it closes the only object.  Otherwise string
+    literals are blanked, runs of other characters collapse to one token, and
+    a depth scan checks that the first value closes exactly at the end.
     """
     trimmed = strip_ws(text)
-    closes = F.length(text) - F.length(F.replace(text, F.lit("}"), F.lit("")))
-    fast = (closes == 1) & trimmed.endswith(F.lit("}"))
+    fast = (F.length(trimmed) > 0) & (F.instr(trimmed, "}") == F.length(trimmed))
     masked = F.regexp_replace(trimmed, _STRING, "0")
     tokens = F.regexp_replace(masked, "[^\\[\\]{}]++", "0")
     chars = F.split(tokens, "")
@@ -79,13 +86,16 @@ def is_single_value(text: Column) -> Column:
 
 
 def json_kind(v: Column) -> Column:
-    """Type name of a variant value: OBJECT, ARRAY, STRING, BIGINT, DECIMAL, DOUBLE, BOOLEAN, VOID."""
-    return F.regexp_extract(F.schema_of_variant(v), "^([A-Z]+)", 1)
+    """First three letters of a variant's type: OBJ, ARR, STR, BIG, DEC, DOU, BOO, VOI, ..."""
+    return F.left(F.schema_of_variant(v), F.lit(3))
+
+
+# Numeric variant types: BIGINT, DECIMAL, DOUBLE, INT, SMALLINT, TINYINT, FLOAT.
+_NUMBER_KINDS = ("BIG", "DEC", "DOU", "INT", "SMA", "TIN", "FLO")
 
 
 def is_json_number(v: Column) -> Column:
-    kind = json_kind(v)
-    return v.isNotNull() & kind.isin("BIGINT", "DECIMAL", "DOUBLE", "INT", "SMALLINT", "TINYINT", "FLOAT")
+    return v.isNotNull() & json_kind(v).isin(*_NUMBER_KINDS)
 
 
 def number_or_null(v: Column) -> Column:
@@ -94,7 +104,7 @@ def number_or_null(v: Column) -> Column:
 
 
 def is_container(v: Column) -> Column:
-    return v.isNotNull() & json_kind(v).isin("OBJECT", "ARRAY")
+    return v.isNotNull() & json_kind(v).isin("OBJ", "ARR")
 
 
 def text_or_null(v: Column) -> Column:

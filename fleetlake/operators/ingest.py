@@ -29,6 +29,18 @@ READING_COLUMNS = [
 REJECT_REASONS = ("encoding", "syntax", "not_object", "identity")
 
 
+def materialize(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Evaluate ``exprs`` once per row, as the output of a one-row generator.
+
+    Catalyst pushes filters below projections by inlining the projected
+    expressions, which would parse each message again for every filter on a
+    parsed field.  A generator's output cannot be inlined, so filters stop
+    above it and the parse runs exactly once.
+    """
+    packed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def parse_messages(messages: DataFrame, text_col: str = "value") -> DataFrame:
     """Classify each message; accepted ones carry their parsed payload.
 
@@ -37,13 +49,19 @@ def parse_messages(messages: DataFrame, text_col: str = "value") -> DataFrame:
     parsed variant) and ``f`` (a struct of the payload keys as variants).
     """
     raw = F.col(text_col)
-    text = raw.cast("string")
-    staged = messages.withColumn("__text", text).withColumn("__utf8", F.is_valid_utf8(F.col("__text")))
-    staged = staged.withColumn("v", F.when(F.col("__utf8"), J.parse_strict(F.col("__text"))))
+    staged = messages.withColumn("__text", raw.cast("string"))
+    staged = staged.withColumn("__utf8", F.is_valid_utf8(F.col("__text")))
+    text = F.col("__text")
+    # Only messages holding a non-finite token pay for the rewrite.
     staged = staged.withColumn(
-        "__single", F.when(F.col("v").isNotNull(), J.is_single_value(J.with_non_finite_fixed(F.col("__text"))))
+        "__fixed", F.when(F.col("__utf8") & J.has_non_finite(text), J.with_non_finite_fixed(text)).otherwise(text)
+    )
+    staged = materialize(staged, v=F.when(F.col("__utf8"), J.parse_strict(text, F.col("__fixed"))))
+    staged = materialize(
+        staged,
+        __single=F.when(F.col("v").isNotNull(), J.is_single_value(F.col("__fixed"))),
+        f=F.try_variant_get(F.col("v"), "$", _FIELDS_TYPE),
     )
-    staged = staged.withColumn("f", F.try_variant_get(F.col("v"), "$", _FIELDS_TYPE))
     f = F.col("f")
     reason = (
         F.when(~F.col("__utf8"), F.lit("encoding"))
@@ -56,7 +74,7 @@ def parse_messages(messages: DataFrame, text_col: str = "value") -> DataFrame:
     out = out.withColumn("accepted", F.col("reason").isNull()).withColumn(
         "head", F.when(F.col("reason").isNotNull(), F.substring(bin_value, 1, 80))
     )
-    return out.drop("__text", "__utf8", "__single")
+    return out.drop("__text", "__utf8", "__fixed", "__single")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -80,7 +98,7 @@ def sensor_type(f: Column) -> Column:
 def ip_address(f: Column) -> Column:
     """A non-empty ip string as sent, else null."""
     ip = f["ip"]
-    text = F.when(J.json_kind(ip) == "STRING", F.try_variant_get(ip, "$", "string"))
+    text = F.when(J.json_kind(ip) == "STR", F.try_variant_get(ip, "$", "string"))
     return F.when(text != "", text)
 
 

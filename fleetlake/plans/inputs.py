@@ -12,6 +12,19 @@ from fleetlake.session import configure
 from fleetlake.sources.tables import read_table
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer splits than cores.
+
+    Parsing JSON is CPU-bound; a small table stored as one row group would
+    otherwise be parsed by a single task.  Large inputs already have more
+    splits than cores and are left as they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parsed_messages(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
     """Landed messages classified by ``ingest.parse_messages``.
 
@@ -23,7 +36,7 @@ def parsed_messages(spark: SparkSession, tables_dir: str, since=None) -> DataFra
     messages = read_table(spark, tables_dir, "messages")
     if since is not None:
         messages = messages.filter(F.col("received_at") >= ingest.lag_lower_bound(as_timestamp(since)))
-    return ingest.parse_messages(messages)
+    return ingest.parse_messages(spread_small_scan(messages))
 
 
 def readings(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
@@ -44,7 +57,7 @@ def spool_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     lines = read_table(spark, tables_dir, "spool_lines")
     cleaned = lines.withColumn("line", F.regexp_replace("line", "[ \\t\\r]+$", ""))
-    return cleaned.filter(F.col("line") != "").select(
+    return spread_small_scan(cleaned.filter(F.col("line") != "")).select(
         "file", "line_no", F.lit(config.SENSOR_TOPIC).alias("topic"), F.col("line").alias("value"),
         F.col("landed_at").alias("received_at"),
     )
