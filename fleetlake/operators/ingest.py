@@ -157,7 +157,19 @@ def to_readings(
     ``keys`` name the columns identifying a source message; spool lines use
     ``file`` and ``line_no`` in place of ``ingest_seq``.
     """
-    sensor = sensor_messages(parsed, status_topic)
+    return _typed(sensor_messages(parsed, status_topic), keys, **time_rules)
+
+
+def to_accepted(parsed: DataFrame, keys=("ingest_seq",), **time_rules) -> DataFrame:
+    """Every accepted message, any topic, typed like a reading and tagged with its topic.
+
+    Stored once, it serves readings (non-status rows) and heartbeats (all
+    rows) without parsing the JSON again.
+    """
+    return _typed(accepted(parsed), (*keys, "topic"), **time_rules)
+
+
+def _typed(sensor: DataFrame, keys, **time_rules) -> DataFrame:
     f = F.col("f")
     cols = [
         *[F.col(k) for k in keys], F.col("received_at"), F.col("f"),
@@ -167,7 +179,7 @@ def to_readings(
     ]
     readings = resolve_event_time(sensor.select(*cols), **time_rules)
     readings = flag_backfill(readings).withColumn("event_date", F.to_date(F.col("event_time")))
-    columns = [c for c in READING_COLUMNS if c != "ingest_seq"]
+    columns = [c for c in READING_COLUMNS if c not in keys]
     return readings.select(*keys, *columns)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetlake import config
 from fleetlake.functions.timefmt import as_timestamp, minus_seconds
 from fleetlake.operators import ingest
-from fleetlake.session import configure
-from fleetlake.sources.tables import read_table
+from fleetlake.session import configure, fresh_dir
+from fleetlake.sources.tables import read_table, table_path
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
@@ -39,9 +39,50 @@ def parsed_messages(spark: SparkSession, tables_dir: str, since=None) -> DataFra
     return ingest.parse_messages(spread_small_scan(messages))
 
 
+_STORED: dict[tuple, str] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    newest = max((st.getModificationTime() for st in fs.listStatus(hpath)), default=0)
+    return int(summary.getLength()), int(summary.getFileCount()), int(newest)
+
+
+def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All accepted messages, parsed once and stored by event date under the work folder.
+
+    The first call in a session parses the landed messages and writes them as
+    Parquet (the lineage ends there, so a lost executor never forces a
+    re-parse); later calls for unchanged input read the stored table.
+    Reports that branch over the same rows then re-scan narrow Parquet
+    columns instead of parsing JSON again.
+    """
+    from fleetlake.sources import sinks
+
+    source = table_path(tables_dir, "messages")
+    key = (spark.sparkContext.applicationId, source, _fingerprint(spark, source))
+    path = _STORED.get(key)
+    if path is None or not sinks.exists(spark, path):
+        path = fresh_dir(spark, "accepted")
+        sinks.write_new(ingest.to_accepted(parsed_messages(spark, tables_dir)), path, "event_date")
+        _STORED[key] = path
+    return spark.read.parquet(path)
+
+
 def readings(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
-    """Readings of every accepted sensor-topic message."""
-    return ingest.to_readings(parsed_messages(spark, tables_dir, since))
+    """Readings of every accepted sensor-topic message.
+
+    ``since`` keeps readings with ``event_time >= since`` and prunes the
+    stored date partitions before it.
+    """
+    rows = accepted_messages(spark, tables_dir).filter(F.col("topic") != F.lit(config.STATUS_TOPIC))
+    if since is not None:
+        start = as_timestamp(since)
+        rows = rows.filter((F.col("event_date") >= F.to_date(start)) & (F.col("event_time") >= start))
+    return rows.select(*ingest.READING_COLUMNS)
 
 
 def readings_since_hours(spark: SparkSession, tables_dir: str, as_of, hours: float) -> DataFrame:
@@ -49,7 +90,10 @@ def readings_since_hours(spark: SparkSession, tables_dir: str, as_of, hours: flo
 
 
 def heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.heartbeats(parsed_messages(spark, tables_dir))
+    """Every accepted message, any topic: arrival, device and the fields status keeps."""
+    return accepted_messages(spark, tables_dir).select(
+        "ingest_seq", "topic", "received_at", "device", "ip", "rssi", "cpu_temp"
+    )
 
 
 def spool_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
