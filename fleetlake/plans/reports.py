@@ -8,6 +8,8 @@ or show the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,17 @@ from fleetlake.session import configure
 from fleetlake.sources.tables import read_table
 
 AS_OF = config.REPORT_AS_OF
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what a report returns, kept beside the reports as ``sql/<name>.sql``."""
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -348,3 +361,8 @@ def daytime_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def photo_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return photo_ops.photo_coverage(daytime_filter(spark, tables_dir))
+
+
+def read_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity and block sizes of every archived fetch (the storing job is ``maintenance.read_forecasts_job``)."""
+    return fc.read_forecasts(_table(spark, tables_dir, "forecasts"))
