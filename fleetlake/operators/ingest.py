@@ -179,7 +179,7 @@ def _typed(sensor: DataFrame, keys, **time_rules) -> DataFrame:
     ]
     readings = resolve_event_time(sensor.select(*cols), **time_rules)
     readings = flag_backfill(readings).withColumn("event_date", F.to_date(F.col("event_time")))
-    columns = [c for c in READING_COLUMNS if c not in keys]
+    columns = [c for c in READING_COLUMNS if c not in keys and c != "ingest_seq"]
     return readings.select(*keys, *columns)
 
 

@@ -68,3 +68,30 @@ def readings(tables):
         row.update({k: number(obj.get(k)) for k in MEASURES})
         out[m["ingest_seq"]] = row
     return out, hbs
+
+
+def typed(obj, received, keys):
+    """One accepted payload typed like a reading, received at ``received``."""
+    ts = number(obj.get("ts"))
+    lag = received.timestamp() - ts if ts is not None else None
+    ok = lag is not None and -600 < lag < 691200
+    et = dt.datetime.fromtimestamp(math.floor(ts), dt.timezone.utc) if ok else received.replace(microsecond=0)
+    row = dict(keys)
+    row.update({"device": text(obj.get("device")) or "unknown", "sensor_type": text(obj.get("type")) or "unknown",
+                "ts": ts, "lag_s": lag if ok else None, "event_time": et, "received_at": received,
+                "is_backfill": bool(ok and lag > 30)})
+    row.update({k: number(obj.get(k)) for k in MEASURES})
+    return row
+
+
+def spool(tables):
+    out = {}
+    for r in pq.read_table(f"{tables}/spool_lines.parquet").to_pylist():
+        line = r["line"].rstrip(" \t\r")
+        if not line:
+            continue
+        reason, obj = classify(line.encode("utf-8"))
+        if reason:
+            continue
+        out[(r["file"], r["line_no"])] = typed(obj, r["landed_at"], {"file": r["file"], "line_no": r["line_no"]})
+    return out

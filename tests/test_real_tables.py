@@ -110,3 +110,49 @@ def test_gaps_and_reboots_match(spark, tables):
         boots[r["ingest_seq"]] = (flag, boot)
         prev_up = r["uptime"]
     assert {r.ingest_seq: (r.is_reboot, r.boot_id) for r in reports.detect_reboots(spark, tables).collect()} == boots
+
+
+def test_spool_and_union(spark, tables):
+    from fleetlake.plans import maintenance
+
+    expected = brute.spool(tables)
+    got = {(r.file, r.line_no): r.asDict() for r in maintenance.ingest_spool_job(spark, tables).collect()}
+    assert set(got) == set(expected)
+    for key, e in expected.items():
+        g = got[key]
+        for c in ("device", "sensor_type", "ts", "lag_s", "is_backfill", "lux", "counter", "uptime"):
+            assert g[c] == e[c], (key, c)
+        assert _utc(g["event_time"]) == e["event_time"]
+    live, _ = brute.readings(tables)
+    union = reports.union_sources(spark, tables)
+    counts = {r.source: r["count"] for r in union.groupBy("source").count().collect()}
+    assert counts.get("live", 0) == len(live) and counts.get("spool", 0) == len(expected)
+    assert union.select("source", "origin").distinct().count() == len(live) + len(expected)
+
+
+def test_snapshot_health_and_activity(spark, tables):
+    rows, hbs = brute.readings(tables)
+    snap = {r.device: r for r in reports.current_snapshot(spark, tables).collect()}
+    assert set(snap) == {h["device"] for h in hbs}
+    for dev, r in snap.items():
+        mine = [x for x in rows.values() if x["device"] == dev]
+        assert r.ingest_seq == (max(x["ingest_seq"] for x in mine) if mine else None)
+        assert r.online is not None
+    health = {(r.device, r.day): r for r in reports.link_health_report(spark, tables).collect()}
+    per_day = {}
+    for x in rows.values():
+        key = (x["device"], x["event_time"].date())
+        per_day.setdefault(key, [0, 0])
+        per_day[key][0] += 1
+        per_day[key][1] += x["is_backfill"]
+    assert {k: (v.readings, v.backfilled) for k, v in health.items()} == {k: tuple(v) for k, v in per_day.items()}
+    hours = {}
+    for h in hbs:
+        key = h["received_at"].replace(minute=0, second=0, microsecond=0)
+        hours.setdefault(key, [0, set()])
+        hours[key][0] += 1
+        hours[key][1].add(h["device"])
+    got = {_utc(r.hour): (r.messages, r.devices) for r in reports.active_devices_hourly(spark, tables).collect()}
+    assert set(got) == set(hours)
+    for k, (n, devs) in hours.items():
+        assert got[k][0] == n and abs(got[k][1] - len(devs)) <= max(1, 0.05 * len(devs))
