@@ -3,8 +3,9 @@
 The nodes decode one frame at a time on the device; here whole archives are
 decoded with native expressions, so a corrected formula can be applied to
 history.  A missing, null or wrong-length frame yields null, as a failed read
-does.  Frames of one sample are gathered with one ``groupBy`` (partial
-aggregation keeps a busy device cheap), and calibration joins by device.
+does.  Each frame is decoded on its own row, then the values of one sample are
+gathered with one ``groupBy`` (partial aggregation keeps a busy device
+cheap); only BMP280 frames join the calibration table.
 """
 
 from __future__ import annotations
@@ -76,14 +77,54 @@ def pressure(raw: Column, temp_coeffs: Column, pressure_coeffs: Column, chip_id:
     )
 
 
-def sample_frames(frames: DataFrame) -> DataFrame:
-    """One row per ``(device, sample_id)`` with each sensor's raw frame and the clock fields.
+def _decoded_rows(frames: DataFrame, calibration: DataFrame | None, offset_hpa: float) -> DataFrame:
+    """Decode every frame row on its own; only BMP280 rows meet the calibration table.
 
-    Copies of a frame are identical, so any copy stands for all.
+    Decoding before grouping means the shuffle carries a few doubles per
+    frame instead of raw bytes, and the grouping is a hash aggregate.
     """
-    return frames.groupBy("device", "sample_id").agg(
-        *[F.max(F.when(F.col("sensor") == s, F.col("raw"))).alias(f"raw_{s}") for s in SENSORS],
-        *[F.max(F.when(F.col("sensor") == s, F.lit(True))).alias(f"has_{s}") for s in SENSORS],
+    raw = F.col("raw")
+    sensor = F.col("sensor")
+    t_sht, h_sht = climate(raw)
+    plain = frames.filter(sensor != "bmp280").select(
+        "device", "sample_id", "sensor", "device_clock", "ticks_ms",
+        F.when(sensor == "bh1750", light_lux(raw)).alias("lux"),
+        F.when(sensor == "sht30", t_sht).alias("temp_sht30"),
+        F.when(sensor == "sht30", h_sht).alias("humidity"),
+        F.lit(None).cast("double").alias("temp_bmp280"),
+        F.lit(None).cast("double").alias("pressure"),
+        F.when(sensor == "adc0", voltage(raw)).alias("adc0_voltage"),
+        F.when(sensor == "adc1", voltage(raw)).alias("adc1_voltage"),
+    )
+    bmp = frames.filter(sensor == "bmp280")
+    if calibration is not None:
+        # One calibration row per device: Spark broadcasts it when its measured
+        # size is under the threshold and shuffles both sides otherwise.
+        bmp = bmp.join(calibration, on="device", how="left")
+        t_bmp, p_bmp = pressure(raw, F.col("temp_coeffs"), F.col("pressure_coeffs"), F.col("chip_id"), offset_hpa)
+    else:
+        t_bmp, p_bmp = F.lit(None).cast("double"), F.lit(None).cast("double")
+    pressed = bmp.select(
+        "device", "sample_id", "sensor", "device_clock", "ticks_ms",
+        *[F.lit(None).cast("double").alias(c) for c in ("lux", "temp_sht30", "humidity")],
+        t_bmp.alias("temp_bmp280"), p_bmp.alias("pressure"),
+        *[F.lit(None).cast("double").alias(c) for c in ("adc0_voltage", "adc1_voltage")],
+    )
+    return plain.unionByName(pressed)
+
+
+_DECODED = ("lux", "temp_sht30", "humidity", "temp_bmp280", "pressure", "adc0_voltage", "adc1_voltage")
+
+
+def sample_values(frames: DataFrame, calibration: DataFrame | None = None,
+                  offset_hpa: float = PRESSURE_OFFSET_HPA) -> DataFrame:
+    """One row per ``(device, sample_id)`` with every decoded value and the clock fields.
+
+    Copies of a frame are identical, so the maximum over copies is the value.
+    """
+    rows = _decoded_rows(frames, calibration, offset_hpa)
+    return rows.groupBy("device", "sample_id").agg(
+        *[F.max(c).alias(c) for c in _DECODED],
         F.max("device_clock").alias("device_clock"),
         F.max("ticks_ms").alias("ticks_ms"),
     )
@@ -94,33 +135,22 @@ def _sensor_rows(frames: DataFrame, sensors) -> DataFrame:
 
 
 def decode_light(frames: DataFrame) -> DataFrame:
-    rows = sample_frames(_sensor_rows(frames, ["bh1750"]))
-    return rows.select("device", "sample_id", light_lux(F.col("raw_bh1750")).alias("lux"))
+    return sample_values(_sensor_rows(frames, ["bh1750"])).select("device", "sample_id", "lux")
 
 
 def decode_climate(frames: DataFrame) -> DataFrame:
-    rows = sample_frames(_sensor_rows(frames, ["sht30"]))
-    t, h = climate(F.col("raw_sht30"))
-    return rows.select("device", "sample_id", t.alias("temperature"), h.alias("humidity"))
+    rows = sample_values(_sensor_rows(frames, ["sht30"]))
+    return rows.select("device", "sample_id", F.col("temp_sht30").alias("temperature"), "humidity")
 
 
 def decode_voltage(frames: DataFrame) -> DataFrame:
-    rows = sample_frames(_sensor_rows(frames, ["adc0", "adc1"]))
-    return rows.select(
-        "device", "sample_id", voltage(F.col("raw_adc0")).alias("adc0_voltage"), voltage(F.col("raw_adc1")).alias("adc1_voltage")
-    )
-
-
-def _with_calibration(samples: DataFrame, calibration: DataFrame) -> DataFrame:
-    # Calibration has one row per device; Spark broadcasts it when its
-    # measured size is under the broadcast threshold and shuffles otherwise.
-    return samples.join(calibration, on="device", how="left")
+    rows = sample_values(_sensor_rows(frames, ["adc0", "adc1"]))
+    return rows.select("device", "sample_id", "adc0_voltage", "adc1_voltage")
 
 
 def decode_pressure(frames: DataFrame, calibration: DataFrame, offset_hpa: float = PRESSURE_OFFSET_HPA) -> DataFrame:
-    rows = _with_calibration(sample_frames(_sensor_rows(frames, ["bmp280"])), calibration)
-    t, p = pressure(F.col("raw_bmp280"), F.col("temp_coeffs"), F.col("pressure_coeffs"), F.col("chip_id"), offset_hpa)
-    return rows.select("device", "sample_id", t.alias("temperature"), p.alias("pressure"))
+    rows = sample_values(_sensor_rows(frames, ["bmp280"]), calibration, offset_hpa)
+    return rows.select("device", "sample_id", F.col("temp_bmp280").alias("temperature"), "pressure")
 
 
 def device_clock(samples: DataFrame) -> list[Column]:
@@ -138,17 +168,9 @@ def convert_device_clock(frames: DataFrame) -> DataFrame:
 
 
 def decoded_samples(frames: DataFrame, calibration: DataFrame, offset_hpa: float = PRESSURE_OFFSET_HPA) -> DataFrame:
-    """Every sensor of every sample decoded side by side, from one shuffle."""
-    samples = _with_calibration(sample_frames(frames), calibration)
-    t_sht, h_sht = climate(F.col("raw_sht30"))
-    t_bmp, p_bmp = pressure(F.col("raw_bmp280"), F.col("temp_coeffs"), F.col("pressure_coeffs"), F.col("chip_id"), offset_hpa)
-    return samples.select(
-        "device", "sample_id", *device_clock(samples),
-        light_lux(F.col("raw_bh1750")).alias("lux"),
-        t_sht.alias("temp_sht30"), h_sht.alias("humidity"), t_bmp.alias("temp_bmp280"), p_bmp.alias("pressure"),
-        voltage(F.col("raw_adc0")).alias("adc0_voltage"), voltage(F.col("raw_adc1")).alias("adc1_voltage"),
-        "device_clock",
-    )
+    """Every sensor of every sample decoded side by side."""
+    samples = sample_values(frames, calibration, offset_hpa)
+    return samples.select("device", "sample_id", *device_clock(samples), *_DECODED, "device_clock")
 
 
 def assemble_readings(decoded: DataFrame) -> DataFrame:

@@ -156,3 +156,18 @@ def test_snapshot_health_and_activity(spark, tables):
     assert set(got) == set(hours)
     for k, (n, devs) in hours.items():
         assert got[k][0] == n and abs(got[k][1] - len(devs)) <= max(1, 0.05 * len(devs))
+
+
+def test_decode_frames_matches(spark, tables):
+    from fleetlake.plans import maintenance
+
+    expected = brute.decode_frames(tables)
+    got = {(r.device, r.sample_id): r.asDict() for r in maintenance.decode_frames_job(spark, tables).collect()}
+    assert set(got) == set(expected)
+    for key, e in expected.items():
+        g = got[key]
+        for c, v in e.items():
+            if isinstance(v, float) and g[c] is not None:
+                assert abs(g[c] - v) < 1e-9, (key, c, g[c], v)
+            else:
+                assert g[c] == v, (key, c, g[c], v)
