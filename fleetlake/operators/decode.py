@@ -45,36 +45,46 @@ def voltage(raw: Column) -> Column:
     return F.when(has_length(raw, 2), F.when(v < 0, F.lit(0.0)).otherwise(v))
 
 
-def pressure(raw: Column, temp_coeffs: Column, pressure_coeffs: Column, chip_id: Column,
-             offset_hpa: float = PRESSURE_OFFSET_HPA) -> tuple[Column, Column]:
-    """BMP280 compensation in floating point; returns (temperature, pressure hPa)."""
-    ok = has_length(raw, 6) & (chip_id == F.lit(CHIP_ID)) & has_length(temp_coeffs, 6) & has_length(pressure_coeffs, 18)
-    a_t = byte_at(raw, 0) * 4096 + byte_at(raw, 1) * 16 + int_div(byte_at(raw, 2), 16)
-    a_p = byte_at(raw, 3) * 4096 + byte_at(raw, 4) * 16 + int_div(byte_at(raw, 5), 16)
-    t1 = u16le(temp_coeffs, 0).cast("double")
-    t2 = s16le(temp_coeffs, 2).cast("double")
-    t3 = s16le(temp_coeffs, 4).cast("double")
-    p1 = u16le(pressure_coeffs, 0).cast("double")
-    p = [None, p1] + [s16le(pressure_coeffs, 2 * i).cast("double") for i in range(1, 9)]
-    at = a_t.cast("double")
-    ap = a_p.cast("double")
-    v1 = (at / 16384.0 - t1 / 1024.0) * t2
-    d = at / 131072.0 - t1 / 8192.0
-    v2 = d * d * t3
-    fine = v1 + v2
-    temperature = fine / 5120.0
-    w1 = fine / 2.0 - 64000.0
-    w2 = w1 * w1 * p[6] / 32768.0 + 2.0 * w1 * p[5]
-    w2 = w2 / 4.0 + 65536.0 * p[4]
-    w1b = (p[3] * w1 * w1 / 524288.0 + p[2] * w1) / 524288.0
-    w1c = (1.0 + w1b / 32768.0) * p1
-    pa = (1048576.0 - ap - w2 / 4096.0) * 6250.0 / w1c
-    pa = pa + (p[9] * pa * pa / 2147483648.0 + p[8] * pa / 32768.0 + p[7]) / 16.0
-    valid = ok & (w1c != 0)
-    return (
-        F.when(valid, F.round(temperature, 1)),
-        F.when(valid, F.round(pa / 100.0 + F.lit(offset_hpa), 1)),
+def with_pressure(df: DataFrame, offset_hpa: float = PRESSURE_OFFSET_HPA, raw: str = "raw") -> DataFrame:
+    """BMP280 compensation in floating point; adds ``temp_bmp280`` and ``pressure`` (hPa).
+
+    Needs ``chip_id``, ``temp_coeffs`` and ``pressure_coeffs`` beside the raw
+    frame.  Intermediate values are separate projected columns, so each is
+    computed once per row rather than repeated inside one deep expression.
+    """
+    r = F.col(raw)
+    tc, pc = F.col("temp_coeffs"), F.col("pressure_coeffs")
+    ok = has_length(r, 6) & (F.col("chip_id") == F.lit(CHIP_ID)) & has_length(tc, 6) & has_length(pc, 18)
+    staged = df.select(
+        "*",
+        ok.alias("__ok"),
+        (byte_at(r, 0) * 4096 + byte_at(r, 1) * 16 + int_div(byte_at(r, 2), 16)).cast("double").alias("__at"),
+        (byte_at(r, 3) * 4096 + byte_at(r, 4) * 16 + int_div(byte_at(r, 5), 16)).cast("double").alias("__ap"),
+        u16le(tc, 0).cast("double").alias("__t1"), s16le(tc, 2).cast("double").alias("__t2"),
+        s16le(tc, 4).cast("double").alias("__t3"), u16le(pc, 0).cast("double").alias("__p1"),
+        *[s16le(pc, 2 * i).cast("double").alias(f"__p{i + 1}") for i in range(1, 9)],
+    )
+    c = F.col
+    staged = staged.withColumn(
+        "__v1", (c("__at") / 16384.0 - c("__t1") / 1024.0) * c("__t2")
+    ).withColumn("__d", c("__at") / 131072.0 - c("__t1") / 8192.0)
+    staged = staged.withColumn("__fine", c("__v1") + c("__d") * c("__d") * c("__t3"))
+    staged = staged.withColumn("__w1", c("__fine") / 2.0 - 64000.0)
+    staged = staged.withColumn("__w2", c("__w1") * c("__w1") * c("__p6") / 32768.0 + 2.0 * c("__w1") * c("__p5"))
+    staged = staged.withColumn("__w2", c("__w2") / 4.0 + 65536.0 * c("__p4"))
+    staged = staged.withColumn("__w1b", (c("__p3") * c("__w1") * c("__w1") / 524288.0 + c("__p2") * c("__w1")) / 524288.0)
+    staged = staged.withColumn("__w1c", (1.0 + c("__w1b") / 32768.0) * c("__p1"))
+    staged = staged.withColumn(
+        "__pa", F.when(c("__w1c") != 0, (1048576.0 - c("__ap") - c("__w2") / 4096.0) * 6250.0 / c("__w1c"))
+    )
+    staged = staged.withColumn(
+        "__pa", c("__pa") + (c("__p9") * c("__pa") * c("__pa") / 2147483648.0 + c("__p8") * c("__pa") / 32768.0 + c("__p7")) / 16.0
+    )
+    valid = c("__ok") & (c("__w1c") != 0)
+    out = staged.withColumn("temp_bmp280", F.when(valid, F.round(c("__fine") / 5120.0, 1))).withColumn(
+        "pressure", F.when(valid, F.round(c("__pa") / 100.0 + F.lit(offset_hpa), 1))
     )
+    return out.drop(*[x for x in out.columns if x.startswith("__")])
 
 
 def _decoded_rows(frames: DataFrame, calibration: DataFrame | None, offset_hpa: float) -> DataFrame:
@@ -100,14 +110,13 @@ def _decoded_rows(frames: DataFrame, calibration: DataFrame | None, offset_hpa:
     if calibration is not None:
         # One calibration row per device: Spark broadcasts it when its measured
         # size is under the threshold and shuffles both sides otherwise.
-        bmp = bmp.join(calibration, on="device", how="left")
-        t_bmp, p_bmp = pressure(raw, F.col("temp_coeffs"), F.col("pressure_coeffs"), F.col("chip_id"), offset_hpa)
+        decoded = with_pressure(bmp.join(calibration, on="device", how="left"), offset_hpa)
     else:
-        t_bmp, p_bmp = F.lit(None).cast("double"), F.lit(None).cast("double")
-    pressed = bmp.select(
+        decoded = bmp.select("*", *[F.lit(None).cast("double").alias(c) for c in ("temp_bmp280", "pressure")])
+    pressed = decoded.select(
         "device", "sample_id", "sensor", "device_clock", "ticks_ms",
         *[F.lit(None).cast("double").alias(c) for c in ("lux", "temp_sht30", "humidity")],
-        t_bmp.alias("temp_bmp280"), p_bmp.alias("pressure"),
+        "temp_bmp280", "pressure",
         *[F.lit(None).cast("double").alias(c) for c in ("adc0_voltage", "adc1_voltage")],
     )
     return plain.unionByName(pressed)

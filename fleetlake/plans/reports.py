@@ -45,7 +45,9 @@ def reference_sql_names() -> list[str]:
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, name)
+    df = read_table(spark, tables_dir, name)
+    # Decoding frames and counters is CPU-bound per row.
+    return inputs.spread_small_scan(df) if name in ("frames", "host_samples") else df
 
 
 # --- message validation -------------------------------------------------------------------
