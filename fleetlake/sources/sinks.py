@@ -74,6 +74,20 @@ def _delete_created(spark: SparkSession, path: str) -> None:
     _CREATED.discard(path.rstrip("/"))
 
 
+def clustered(df: DataFrame, date_col: str, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Range-partition rows on (date, keys...) before a date-partitioned write.
+
+    Each task then writes one contiguous, sorted stretch of a date instead of
+    every task writing a small file into every date; because the range keys
+    include the row's own keys, even a date dominated by one device is split
+    across tasks.
+    """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [date_col, *keys]
+    return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+
+
 def write_new(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> str:
     """Write a new table at ``path`` (which must not exist) and remember that it was made here."""
     writer = df.write.mode(mode)
