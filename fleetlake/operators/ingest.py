@@ -169,6 +169,23 @@ def to_accepted(parsed: DataFrame, keys=("ingest_seq",), **time_rules) -> DataFr
     return _typed(accepted(parsed), (*keys, "topic"), **time_rules)
 
 
+def classified(parsed: DataFrame, keys=("ingest_seq",), **time_rules) -> DataFrame:
+    """Every message typed like a reading, with its topic, reject reason and head.
+
+    One pass serves both the readings and the rejects of a batch ingest.
+    """
+    return _typed(parsed, (*keys, "topic", "reason", "head"), **time_rules)
+
+
+def readings_of(typed: DataFrame, status_topic: str = config.STATUS_TOPIC, keys=("ingest_seq",)) -> DataFrame:
+    rows = typed.filter(F.col("reason").isNull() & (F.col("topic") != F.lit(status_topic)))
+    return rows.select(*keys, *[c for c in READING_COLUMNS if c not in keys and c != "ingest_seq"])
+
+
+def rejects_of(typed: DataFrame, keys=("ingest_seq", "topic", "received_at")) -> DataFrame:
+    return typed.filter(F.col("reason").isNotNull()).select(*keys, "reason", "head")
+
+
 def _typed(sensor: DataFrame, keys, **time_rules) -> DataFrame:
     f = F.col("f")
     cols = [
