@@ -171,3 +171,39 @@ def test_decode_frames_matches(spark, tables):
                 assert abs(g[c] - v) < 1e-9, (key, c, g[c], v)
             else:
                 assert g[c] == v, (key, c, g[c], v)
+
+
+def test_retention_and_minute_tier_jobs(spark, tables):
+    import pyarrow.parquet as pq
+
+    from fleetlake.operators import rollup
+    from fleetlake.plans import maintenance
+
+    rows, _ = brute.readings(tables)
+    cutoff = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    kept = {r.ingest_seq for r in maintenance.apply_retention_readings_job(spark, tables).collect()}
+    assert kept == {s for s, r in rows.items() if r["event_time"] >= cutoff}
+
+    history = {}
+    for r in pq.read_table(f"{tables}/minute_history.parquet").to_pylist():
+        history[(r["device"], r["minute"])] = r
+    kept_minutes = {(r.device, _utc(r.minute)) for r in maintenance.apply_retention_minutes_job(spark, tables).collect()}
+    assert kept_minutes == {k for k in history if k[1] > dt.datetime(2024, 3, 9, tzinfo=UTC)}
+
+    fresh = {(r.device, _utc(r.minute)): r for r in reports.rollup_minutes(spark, tables).collect()}
+    merged = {(r.device, _utc(r.minute)): r for r in maintenance.upsert_minutes_job(spark, tables).collect()}
+    assert set(merged) == set(history) | set(fresh)
+    for k, r in merged.items():
+        if k in fresh:
+            assert r.n == fresh[k].n and r.lux == fresh[k].lux
+        else:
+            assert r.n == history[k]["n"] and r.lux == history[k]["lux"]
+
+    repaired = {(r.device, _utc(r.minute)): r for r in maintenance.repair_backfill_job(spark, tables).collect()}
+    as_of = dt.datetime(2026, 3, 9, tzinfo=UTC)
+    touched = {(r["device"], r["event_time"].replace(second=0, microsecond=0)) for r in rows.values() if r["is_backfill"]}
+    touched = {k for k in touched if as_of - dt.timedelta(days=8) <= k[1] < as_of}
+    assert set(repaired) == set(history) | touched
+    for k in touched:
+        assert repaired[k].n == fresh[k].n and repaired[k].temperature == fresh[k].temperature
+    assert rollup.MINUTE_COLUMNS == list(maintenance.upsert_minutes_job(spark, tables).columns)
