@@ -207,3 +207,14 @@ def test_retention_and_minute_tier_jobs(spark, tables):
     for k in touched:
         assert repaired[k].n == fresh[k].n and repaired[k].temperature == fresh[k].temperature
     assert rollup.MINUTE_COLUMNS == list(maintenance.upsert_minutes_job(spark, tables).columns)
+
+
+def test_reject_reasons(spark, tables):
+    expected = {}
+    for m in brute.messages(tables):
+        reason, _ = brute.classify(m["value"])
+        if reason:
+            key = (m["received_at"].date(), m["topic"], reason)
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r.day, r.topic, r.reason): r.n for r in reports.reject_summary(spark, tables).collect()}
+    assert got == expected
