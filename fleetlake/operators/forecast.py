@@ -64,7 +64,10 @@ def latest_forecast(forecasts: DataFrame, as_of) -> DataFrame:
 def forecast_summary(forecasts: DataFrame, as_of) -> DataFrame:
     """Current conditions, first-day high and low, sunrise and sunset as ``HH:MM``."""
     chosen = forecast_in_force(forecasts, as_of)
-    first = lambda c: F.try_element_at(F.col(c), F.lit(1))
+
+    def first(c):
+        return F.try_element_at(F.col(c), F.lit(1))
+
     return chosen.select(
         "site", "fetched_at", F.col("current.temperature_2m").alias("temperature"),
         F.col("current.relative_humidity_2m").alias("humidity"), first("daily.temperature_2m_max").alias("high"),
@@ -89,7 +92,10 @@ def forecast_daily(forecasts: DataFrame) -> DataFrame:
     """Every forecast day as an ``MM-DD`` label with high and low."""
     rows = valid_fetches(forecasts).filter(F.col("daily").isNotNull())
     exploded = rows.select("site", "fetched_at", "daily", F.posexplode(F.col("daily.time")).alias("pos", "day"))
-    at = lambda c: F.try_element_at(F.col(c), F.col("pos") + 1)
+
+    def at(c):
+        return F.try_element_at(F.col(c), F.col("pos") + 1)
+
     return exploded.select(
         "site", "fetched_at", F.col("pos").cast("int").alias("pos"), F.substring("day", 6, 5).alias("label"),
         at("daily.temperature_2m_max").alias("high"), at("daily.temperature_2m_min").alias("low"),
@@ -108,7 +114,10 @@ def align_forecast_hour(forecasts: DataFrame) -> DataFrame:
     later = F.filter(idx, lambda i: local_instant(F.element_at(times, i)) > cur)
     pos = F.when(has_times & cur.isNotNull(), F.coalesce(F.try_element_at(exact, F.lit(1)), F.try_element_at(later, F.lit(1))))
     staged = rows.withColumn("__pos", pos)
-    at = lambda c: F.when(F.col("__pos").isNotNull(), F.try_element_at(F.col(c), F.col("__pos")))
+
+    def at(c):
+        return F.when(F.col("__pos").isNotNull(), F.try_element_at(F.col(c), F.col("__pos")))
+
     return staged.select(
         "site", "fetched_at", F.col("current.time").alias("current_time"), at("hourly.time").alias("matched_time"),
         at("hourly.uv_index").alias("uv_index"), at("hourly.visibility").alias("visibility"),

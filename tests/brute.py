@@ -136,7 +136,10 @@ def decode_frames(tables, offset=121.04):
             if not c or c["chip_id"] != 0x58 or len(c["temp_coeffs"]) != 6 or len(c["pressure_coeffs"]) != 18:
                 continue
             tc, pc = c["temp_coeffs"], c["pressure_coeffs"]
-            w = lambda b, i: b[2 * i] + 256 * b[2 * i + 1]
+
+            def w(b, i):
+                return b[2 * i] + 256 * b[2 * i + 1]
+
             t1, t2, t3 = w(tc, 0), _s16(w(tc, 1)), _s16(w(tc, 2))
             p = [None, w(pc, 0)] + [_s16(w(pc, i)) for i in range(1, 9)]
             at = raw[0] * 4096 + raw[1] * 16 + raw[2] // 16
