@@ -218,3 +218,89 @@ def test_reject_reasons(spark, tables):
             expected[key] = expected.get(key, 0) + 1
     got = {(r.day, r.topic, r.reason): r.n for r in reports.reject_summary(spark, tables).collect()}
     assert got == expected
+
+
+def _boots(rows):
+    out = {}
+    seq_rows = sorted((r for r in rows.values() if r["uptime"] is not None), key=lambda r: (r["device"], r["event_time"], r["ingest_seq"]))
+    prev_dev, prev_up, boot = None, None, 1
+    for r in seq_rows:
+        if r["device"] != prev_dev:
+            prev_dev, prev_up, boot = r["device"], None, 1
+        flag = prev_up is not None and r["uptime"] < prev_up
+        boot += flag
+        out[r["ingest_seq"]] = (flag, boot)
+        prev_up = r["uptime"]
+    return out
+
+
+def test_delivery_loss_and_health_counts(spark, tables):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rows, _ = brute.readings(tables)
+    boots = _boots(rows)
+    groups = {}
+    for s, r in rows.items():
+        if s in boots and r["sensor_type"] == "sensor" and r["counter"] is not None:
+            groups.setdefault((r["device"], boots[s][1]), []).append(r)
+    got = {(r.device, r.boot_id): r for r in reports.delivery_loss(spark, tables).collect()}
+    assert set(got) == set(groups)
+    for key, rs in groups.items():
+        first, last = min(r["event_time"] for r in rs), max(r["event_time"] for r in rs)
+        expected = int((last - first).total_seconds() // 2) + 1
+        received = len({r["counter"] for r in rs})
+        pct = float((Decimal(100 * (expected - received)) / Decimal(expected)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+        g = got[key]
+        assert (g.expected, g.received, g.loss_pct) == (expected, received, pct), key
+    reboots, gaps = {}, {}
+    for s, (flag, _) in boots.items():
+        if flag:
+            key = (rows[s]["device"], rows[s]["event_time"].date())
+            reboots[key] = reboots.get(key, 0) + 1
+    by_dev = {}
+    for r in rows.values():
+        by_dev.setdefault(r["device"], set()).add(r["event_time"])
+    for dev, times in by_dev.items():
+        ts = sorted(times)
+        for a, b in zip(ts, ts[1:]):
+            if (b - a).total_seconds() > 30:
+                key = (dev, b.date())
+                n, longest = gaps.get(key, (0, None))
+                gaps[key] = (n + 1, max(longest or 0, (b - a).total_seconds()))
+    for r in reports.link_health_report(spark, tables).collect():
+        key = (r.device, r.day)
+        assert r.reboots == reboots.get(key, 0)
+        assert (r.gaps, r.longest_gap_s) == gaps.get(key, (0, None))
+
+
+def test_host_series(spark, tables):
+    import pyarrow.parquet as pq
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rows, _ = brute.readings(tables)
+    totals = {r["device"]: r["total_mb"] for r in pq.read_table(f"{tables}/hosts.parquet").to_pylist()}
+    since = dt.datetime(2026, 3, 8, tzinfo=UTC)
+    groups = {}
+    for r in rows.values():
+        if r["sensor_type"] != "system" or r["event_time"] < since:
+            continue
+        b = r["event_time"].replace(second=0, microsecond=0, minute=r["event_time"].minute - r["event_time"].minute % 5)
+        label = (b + dt.timedelta(hours=8)).strftime("%H:%M")
+        g = groups.setdefault((r["device"], label), {"vals": [], "first": r["event_time"]})
+        g["first"] = min(g["first"], r["event_time"])
+        if r["mem_used"] is not None:
+            g["vals"].append(r["mem_used"])
+    expected = {}
+    for (dev, label), g in groups.items():
+        value = None
+        if g["vals"]:
+            mean = (sum(Decimal(repr(v)) for v in g["vals"]) / len(g["vals"])).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+            total = totals.get(dev) or 8192
+            value = float((mean * 100 / total).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+        expected[(dev, label)] = (value, g["first"])
+    keep = {}
+    for (dev, label), (v, first) in sorted(expected.items(), key=lambda kv: (kv[0][0], kv[1][1], kv[0][1])):
+        if sum(1 for k in keep if k[0] == dev) < 288:
+            keep[(dev, label)] = (v, first)
+    got = {(r.device, r.label): (r.value, _utc(r.first_ts)) for r in reports.host_series(spark, tables).collect()}
+    assert got == keep
