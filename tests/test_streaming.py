@@ -67,3 +67,31 @@ def test_stream_latest_and_presence(spark):
     closed = intervals.filter(F.col("online_until") <= F.lit(end))
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("device", "online_from", "online_until", "n").collect())
     assert got == sorted(tuple(r) for r in closed.select("device", "online_from", "online_until", "n").collect())
+
+
+def test_stream_status_times_out_silent_devices(spark):
+    import time
+
+    from fleetlake.streaming.status import stream_status
+
+    landing = fresh_dir(spark, "landing")
+    table, ckpt = fresh_dir(spark, "s"), fresh_dir(spark, "c")
+    rows = [(1, "fleet/sensors", json.dumps({"device": "a", "ip": "192.0.2.7", "rssi": -40}), T),
+            (2, "fleet/status", json.dumps({"device": "b", "online": True}), T + dt.timedelta(seconds=1))]
+    _land(spark, landing, rows, "a")
+    [q] = stream_status(spark, landing + "/*", table, ckpt, timeout_s=2, trigger="1 second")
+    try:
+        deadline = time.time() + 60
+        seen_offline = False
+        while time.time() < deadline and not seen_offline:
+            time.sleep(1)
+            try:
+                states = {r.device: r.online for r in spark.read.parquet(table).collect()}
+            except Exception:
+                continue
+            seen_offline = states == {"a": False, "b": False}
+        assert seen_offline
+        final = {r.device: (r.ip, r.rssi) for r in spark.read.parquet(table).collect()}
+        assert final == {"a": ("192.0.2.7", -40.0), "b": (None, None)}
+    finally:
+        q.stop()
