@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetlake import config
 from fleetlake.functions import jsonvalue as J
-from fleetlake.functions.timefmt import seconds_between
 
 # Payload keys extracted from each accepted object.
 _PAYLOAD_KEYS = ("device", "type", "ip", "ts", "online") + config.MEASURES
@@ -231,5 +230,5 @@ def lag_lower_bound(min_event_time: Column, max_skew_s: float = config.MAX_SKEW_
 __all__ = [
     "parse_messages", "accepted", "rejects", "route_topics", "clean_measures", "normalize_identity",
     "resolve_event_time", "flag_backfill", "to_readings", "heartbeats", "reject_summary",
-    "seconds_between", "lag_lower_bound",
+    "lag_lower_bound", "classified", "readings_of", "rejects_of", "to_accepted", "materialize",
 ]
