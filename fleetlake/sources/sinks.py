@@ -17,6 +17,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CREATED: set[str] = set()
 
@@ -201,3 +202,21 @@ def read_report(spark: SparkSession, table: str, name: str) -> dict:
     finally:
         stream.close()
     return json.loads(text)
+
+
+def merge_by_key(batch: DataFrame, table: str, key: str = "device", buckets: int = 64) -> list[str]:
+    """Upsert ``batch`` into a table bucketed by a hash of ``key``, rewriting only touched buckets.
+
+    A micro-batch that changes a few devices rewrites a few buckets, not the
+    whole table, however large the fleet grows.
+    """
+    spark = batch.sparkSession
+    fresh = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    if exists(spark, table):
+        current = spark.read.parquet(table)
+        touched = fresh.select("bucket").distinct()
+        kept = current.join(touched, "bucket", "left_semi").join(fresh.select(key), key, "left_anti")
+        merged = kept.unionByName(fresh.select(*kept.columns))
+    else:
+        merged = fresh
+    return replace_partitions(merged, table, "bucket")

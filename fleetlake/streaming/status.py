@@ -74,18 +74,16 @@ def status_changes(heartbeats: DataFrame, timeout_s: float = 20) -> DataFrame:
 
 
 def merge_into_status_table(status_table: str):
-    """A ``foreachBatch`` function replacing changed devices' rows in the status table."""
+    """A ``foreachBatch`` function replacing changed devices' rows in the status table.
+
+    The table is bucketed by device, so a batch rewrites only the buckets of
+    the devices it saw.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        if sinks.exists(spark, status_table):
-            current = spark.read.parquet(status_table)
-            merged = current.join(batch.select("device"), "device", "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        sinks.replace_table(merged, status_table)
+        sinks.merge_by_key(batch, status_table, "device")
 
     return merge
 
