@@ -58,7 +58,9 @@ def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     Parquet (the lineage ends there, so a lost executor never forces a
     re-parse); later calls for unchanged input read the stored table.
     Reports that branch over the same rows then re-scan narrow Parquet
-    columns instead of parsing JSON again.
+    columns instead of parsing JSON again.  The re-serialised ``payload`` is
+    left out: no report reads it, and the ingest job writes it with the
+    readings.
     """
     from fleetlake.sources import sinks
 
@@ -67,13 +69,17 @@ def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _STORED.get(key)
     if path is None or not sinks.exists(spark, path):
         path = fresh_dir(spark, "accepted")
-        sinks.write_new(ingest.to_accepted(parsed_messages(spark, tables_dir)), path, "event_date")
+        typed = ingest.to_accepted(parsed_messages(spark, tables_dir)).drop("payload")
+        sinks.write_new(typed, path, "event_date")
         _STORED[key] = path
     return spark.read.parquet(path)
 
 
+READING_FIELDS = [c for c in ingest.READING_COLUMNS if c != "payload"]
+
+
 def readings(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
-    """Readings of every accepted sensor-topic message.
+    """Readings of every accepted sensor-topic message (all reading columns but ``payload``).
 
     ``since`` keeps readings with ``event_time >= since`` and prunes the
     stored date partitions before it.
@@ -82,7 +88,7 @@ def readings(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
     if since is not None:
         start = as_timestamp(since)
         rows = rows.filter((F.col("event_date") >= F.to_date(start)) & (F.col("event_time") >= start))
-    return rows.select(*ingest.READING_COLUMNS)
+    return rows.select(*READING_FIELDS)
 
 
 def readings_since_hours(spark: SparkSession, tables_dir: str, as_of, hours: float) -> DataFrame:
