@@ -62,8 +62,11 @@ def parse_messages(messages: DataFrame, text_col: str = "value") -> DataFrame:
         f=F.try_variant_get(F.col("v"), "$", _FIELDS_TYPE),
     )
     f = F.col("f")
+    # A bare non-finite number is one valid JSON value, just not an object.
+    bare_number = J.strip_ws(text).isin("NaN", "Infinity", "-Infinity")
     reason = (
         F.when(~F.col("__utf8"), F.lit("encoding"))
+        .when(F.col("v").isNull() & bare_number, F.lit("not_object"))
         .when(F.col("v").isNull() | ~F.col("__single"), F.lit("syntax"))
         .when(f.isNull(), F.lit("not_object"))
         .when(J.is_container(f["device"]) | J.is_container(f["type"]), F.lit("identity"))

@@ -27,12 +27,15 @@ def test_rejects_and_reasons(spark):
         sensor(12, '{"device": "a", "lux": 1, "lux": 2}', R),
         sensor(13, '{"device": "a", "note": "x } y", "t": {"k": [1, {"z": 2}]}}', R),
         sensor(14, '{"device": "a"} {"device": "b"}', R),
+        sensor(15, " NaN ", R),
+        sensor(16, "-Infinity", R),
     ]
     got = {r.ingest_seq: (r.reason, r.accepted, r.head) for r in _parse(spark, rows).collect()}
     assert got[1][0] == "syntax" and got[2][0] == "not_object" and got[3][0] == "not_object"
     assert got[4][0] == "encoding"
     assert got[5][0] == "syntax" and got[6][0] == "syntax" and got[7][0] == "syntax" and got[14][0] == "syntax"
     assert got[8][0] == "identity" and got[9][0] == "identity"
+    assert got[15][0] == "not_object" and got[16][0] == "not_object"
     for seq in (10, 11, 12, 13):
         assert got[seq][1] is True and got[seq][2] is None
     assert bytes(got[1][2]) == b"{bad"
