@@ -16,7 +16,7 @@ from fleetlake.functions import numeric as N
 from fleetlake.operators import ingest
 from fleetlake.operators.rollup import MINUTE_COLUMNS, with_event_date
 from fleetlake.sources import sinks
-from fleetlake.streaming.common import read_message_stream, run, with_trigger
+from fleetlake.streaming.common import read_message_stream, run, start_stateful, with_trigger
 
 
 def minute_windows(readings: DataFrame, lateness: str = "15 minutes", fields=None) -> DataFrame:
@@ -51,11 +51,15 @@ def merge_minutes(table: str):
 
 
 def stream_minutes(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str, lateness: str = "15 minutes",
-                   trigger: str | None = "5 minutes", wait: bool = False, max_files_per_trigger: int | None = 1) -> list:
+                   trigger: str | None = "5 minutes", wait: bool = False, max_files_per_trigger: int | None = 1, state_partitions: int | None = None) -> list:
     readings = ingest.to_readings(ingest.parse_messages(read_message_stream(spark, landing_dir, max_files_per_trigger)))
-    q = with_trigger(
-        minute_windows(readings, lateness).writeStream.outputMode("update").foreachBatch(merge_minutes(table))
-        .option("checkpointLocation", checkpoint_dir),
-        trigger,
-    ).start()
+    q = start_stateful(
+        with_trigger(
+            minute_windows(readings, lateness).writeStream.outputMode("update").foreachBatch(merge_minutes(table))
+            .option("checkpointLocation", checkpoint_dir),
+            trigger,
+        ),
+        spark,
+        state_partitions,
+    )
     return run([q], wait)

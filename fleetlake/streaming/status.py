@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetlake.operators import ingest
 from fleetlake.session import ship_package
 from fleetlake.sources import sinks
-from fleetlake.streaming.common import read_message_stream, run, with_trigger
+from fleetlake.streaming.common import read_message_stream, run, start_stateful, with_trigger
 
 STATE_SCHEMA = (
     "last_seen timestamp, ip string, ip_seq long, rssi double, rssi_seq long, cpu_temp double, cpu_seq long"
@@ -90,13 +90,17 @@ def merge_into_status_table(status_table: str):
 
 def stream_status(spark: SparkSession, landing_dir: str, status_table: str, checkpoint_dir: str,
                   timeout_s: float = 20, trigger: str | None = "5 seconds", wait: bool = False,
-                  max_files_per_trigger: int | None = 1) -> list:
+                  max_files_per_trigger: int | None = 1, state_partitions: int | None = None) -> list:
     ship_package(spark)
     hb = ingest.heartbeats(ingest.parse_messages(read_message_stream(spark, landing_dir, max_files_per_trigger)))
     changes = status_changes(hb, timeout_s)
-    q = with_trigger(
-        changes.writeStream.outputMode("update").foreachBatch(merge_into_status_table(status_table))
-        .option("checkpointLocation", checkpoint_dir),
-        trigger,
-    ).start()
+    q = start_stateful(
+        with_trigger(
+            changes.writeStream.outputMode("update").foreachBatch(merge_into_status_table(status_table))
+            .option("checkpointLocation", checkpoint_dir),
+            trigger,
+        ),
+        spark,
+        state_partitions,
+    )
     return run([q], wait)
