@@ -23,7 +23,7 @@ def global_position(df: DataFrame, order_col: str, out: str, partitions: int | N
     """
     spark = df.sparkSession
     if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = spark.sparkContext.defaultParallelism
     ranged = (
         df.repartitionByRange(partitions, F.col(order_col).asc())
         .sortWithinPartitions(F.col(order_col).asc())

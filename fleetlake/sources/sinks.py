@@ -84,7 +84,7 @@ def clustered(df: DataFrame, date_col: str, *keys: str, partitions: int | None =
     across tasks.
     """
     if partitions is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = df.sparkSession.sparkContext.defaultParallelism
     order = [date_col, *keys]
     return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
 
