@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 SCALE = 6
 
 
-def round_half_away(col: Column, digits: int) -> Column:
-    """Round a double half away from zero, on the decimal the double prints as."""
-    return F.round(col, digits)
-
-
 def scaled_long(col: Column) -> Column:
     """``col * 10**SCALE`` as an exact long, null when out of range or null."""
     dec = col.try_cast(f"decimal(18,{SCALE})")
@@ -72,7 +67,3 @@ def mean_from_parts(prefix: str, digits: int) -> Column:
         f"THEN {exact} ELSE round({f}, {digits}) END"
     )
     return F.expr(sql)
-
-
-def parts_columns(prefix: str) -> list[str]:
-    return [f"{prefix}__{p}" for p in "sknf"]

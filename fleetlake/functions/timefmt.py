@@ -29,11 +29,6 @@ def local_label(ts: Column, pattern: str, offset_seconds: int = config.LOCAL_OFF
     return F.date_format(local_time(ts, offset_seconds), pattern)
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Exact difference of two timestamps in (fractional) seconds."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
-
 def as_timestamp(value) -> Column:
     """A literal instant from ``'YYYY-MM-DD HH:MM:SS'`` text (UTC) or a timestamp column."""
     if isinstance(value, Column):
