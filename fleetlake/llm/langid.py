@@ -3,9 +3,8 @@
 A text becomes a TF-IDF vector of hashed byte trigrams of its lower-cased
 letters, normalised to length one.  Each language is described by a few
 centroids found by spherical k-means, so that one language may have several
-styles.  A text gets the language of the centroid with the largest cosine and is
-marked as rejected when it is further from that centroid than any training text
-of the language by a clear margin.
+styles.  A text gets the language of the centroid with the largest cosine, and it
+is marked as rejected when even that centroid is too far away.
 """
 
 from __future__ import annotations
@@ -23,12 +22,13 @@ from fleetlake.llm.scratch import prepare
 
 UNKNOWN = "und"
 #: Hashed trigram dimensions, a power of two.
-DIMS = 8192
+DIMS = 16384
 #: Labelled texts used for fitting, over all languages together.
 SAMPLE_ROWS = 6000
 CENTROIDS = 4
-#: Share of the lowest similarity seen in training under which a text is rejected.
-MARGIN = 0.5
+#: Cosine distance to the nearest centroid beyond which a text is rejected.  Short texts
+#: of a known language stay under it; other scripts share next to no trigrams and do not.
+MAX_DISTANCE = 0.95
 
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -58,12 +58,11 @@ def _weights(used: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarra
 
 @dataclass
 class LanguageModel:
-    """Centroids (one column each), the language of each and its rejection bound."""
+    """Trigram weights, centroids (one column each) and the language of each."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    bounds: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid, and whether the text is rejected."""
@@ -72,7 +71,7 @@ class LanguageModel:
             return UNKNOWN, 0.0, True
         cosine = _weights(*found, self.idf) @ self.centroids[found[0]]
         best = int(cosine.argmax())
-        return self.languages[best], float(min(max(cosine[best], 0.0), 1.0)), bool(cosine[best] < self.bounds[best])
+        return self.languages[best], float(min(max(cosine[best], 0.0), 1.0)), bool(1 - cosine[best] > MAX_DISTANCE)
 
 
 def _cluster(x: np.ndarray, k: int, steps: int = 8) -> np.ndarray:
@@ -98,7 +97,7 @@ def fit(rows: pd.DataFrame) -> LanguageModel:
     for used, _ in parts:
         df[used] += 1
     idf = np.log((1 + len(parts)) / (1 + df)) + 1
-    centroids, languages, bounds = [], [], []
+    centroids, languages = [], []
     names = rows.lang.to_numpy()
     for lang in sorted(set(names)):
         own = [parts[i] for i in np.flatnonzero(names == lang)]
@@ -108,9 +107,8 @@ def fit(rows: pd.DataFrame) -> LanguageModel:
         centres = _cluster(x, CENTROIDS)
         centroids.append(centres)
         languages += [lang] * len(centres)
-        bounds += [MARGIN * float((x @ centres.T).max(1).min())] * len(centres)
     stacked = np.concatenate(centroids).T if centroids else np.zeros((DIMS, 0))
-    return LanguageModel(idf, np.ascontiguousarray(stacked, np.float32), languages, np.array(bounds))
+    return LanguageModel(idf, np.ascontiguousarray(stacked, np.float32), languages)
 
 
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import langid, line_dedup, packing, secret_scan, simhash
+from fleetlake.llm import bpe, langid, line_dedup, neighbours, packing, search, secret_scan, simhash
 from fleetlake.llm.scratch import id_remainder
 
 
@@ -30,6 +30,17 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    vocabulary = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    return bpe.decode(bpe.encode(_documents(spark, tables), vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's predicted language; a third of the documents is held out from training."""
     docs = _documents(spark, tables)
@@ -38,6 +49,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return langid.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFrame:
     """How many lines each document has and loses as repeated elsewhere, and a digest of the rest."""
     docs = _documents(spark, tables).select("doc_id", "text")
@@ -73,3 +90,9 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["rule"] < 3)).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def related_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents most relevant to the whole text of every fiftieth document."""
+    docs = _documents(spark, tables)
+    return search.top_documents(docs, docs.where("doc_id % 50 = 0"))

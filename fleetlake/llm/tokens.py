@@ -71,13 +71,20 @@ class ByteBpe:
         self._bpe = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
         self._words = _Words(self._bpe.encode_ordinary)
 
+    def ids(self, word: str) -> bytes:
+        """Ids of one word, or of any text, as little-endian uint32 bytes."""
+        return np.array(self._bpe.encode_ordinary(word), "<u4").tobytes()
+
+    def tokens(self) -> dict[int, bytes]:
+        """The bytes of every token by id."""
+        return {i: token for token, i in self.ranks.items()}
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian uint32 bytes."""
         if not text:
             return b""
         words = split_words(text)
-        first = np.array(self._bpe.encode_ordinary(words[0]), "<u4").tobytes()
-        return first + b"".join(map(self._words.__getitem__, words[1:]))
+        return self.ids(words[0]) + b"".join(map(self._words.__getitem__, words[1:]))
 
 
 _LOADED: dict[int, ByteBpe] = {}
