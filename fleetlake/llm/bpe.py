@@ -8,7 +8,6 @@ document is put together again by position.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,52 +17,13 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.scratch import prepare, stored
 from fleetlake.llm.tokens import loaded, share_vocabulary, split_words
+from fleetlake.llm.word_blocks import BLOCK, numbered, numbers_of
 
-#: Characters of text whose distinct words are gathered together.
-BLOCK_CHARS = 24_000_000
-
-
-class _Numbers(dict):
-    """Numbers words in order of first use and lists them with what stands before them."""
-
-    def __init__(self, words: list[str], before: str):
-        super().__init__()
-        self.words, self.before = words, before
-
-    def __missing__(self, word: str) -> int:
-        self[word] = n = len(self.words)
-        self.words.append(self.before + word)
-        return n
-
-
-def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Blocks of documents: their ids, numbers of words, all word numbers, and the words."""
-
-    def block() -> pd.DataFrame:
-        name = int.from_bytes(os.urandom(8), "little") >> 1
-        flat = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-        low, high = flat.astype("<u2").tobytes(), (flat >> 16).astype("<u2").tobytes()
-        return pd.DataFrame({"block": [name], "doc_ids": [ids], "sizes": [sizes], "low": [low], "high": [high], "words": [words]})
-
-    def fresh():
-        words: list[str] = []
-        return [], [], [], words, _Numbers(words, ""), _Numbers(words, " "), 0
-
-    ids, sizes, parts, words, first, later, chars = fresh()
-    for batch in batches:
-        for doc_id, text in zip(batch.doc_id, batch.text):
-            cut = split_words(text) if text else []
-            numbers = [first[cut[0]], *map(later.__getitem__, cut[1:])] if cut else []
-            ids.append(doc_id)
-            sizes.append(len(numbers))
-            parts.append(np.array(numbers, np.int32))
-            chars += len(text or "")
-            if chars >= BLOCK_CHARS:
-                yield block()
-                ids, sizes, parts, words, first, later, chars = fresh()
-    if ids:
-        yield block()
 
+def _words(text: str) -> list[str]:
+    """The words of a text, all but the first with the space before them."""
+    first, *later = split_words(text)
+    return [first, *(" " + w for w in later)]
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id and ``ids`` (array of int) of every whole text, without special tokens.
@@ -74,8 +34,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     spark = prepare(docs.sparkSession)
     shared = share_vocabulary(spark, vocabulary)
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    columns = "block long, doc_ids array<long>, sizes array<int>, low binary, high binary, words array<string>"
-    blocks = stored(rows.mapInPandas(_numbered, columns), "word-numbers")
+    blocks = stored(rows.mapInPandas(numbered(_words), f"{BLOCK}, words array<string>"), "word-numbers")
     words = blocks.select("block", F.posexplode("words").alias("number", "word"))
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,8 +49,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         table = ids.ids.to_numpy()[np.argsort(ids.number.to_numpy())].tolist()
         out = []
         for row in block.itertuples(index=False):
-            flat = np.frombuffer(row.low, "<u2").astype(np.int64) | np.frombuffer(row.high, "<u2").astype(np.int64) << 16
-            ends = np.cumsum(row.sizes)
+            flat, ends = numbers_of(row), np.cumsum(row.sizes)
             for doc_id, a, b in zip(row.doc_ids, ends - row.sizes, ends):
                 out.append((doc_id, np.frombuffer(b"".join(map(table.__getitem__, flat[a:b].tolist())), "<i4")))
         return pd.DataFrame(out, columns=["doc_id", "ids"])

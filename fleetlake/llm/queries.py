@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, langid, line_dedup, neighbours, packing, search, secret_scan, simhash
+from fleetlake.llm import bpe, langid, line_dedup, lm_score, neighbours, packing, repeats, search, secret_scan, simhash
 from fleetlake.llm.scratch import id_remainder
 
 
@@ -96,3 +97,26 @@ def related_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The ten documents most relevant to the whole text of every fiftieth document."""
     docs = _documents(spark, tables)
     return search.top_documents(docs, docs.where("doc_id % 50 = 0"))
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How many bytes and runs each document loses as copies of earlier text, and a digest of the rest."""
+    left = repeats.without_repeats(_documents(spark, tables))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["stop"] - run["start"])
+    return left.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _teaches(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 7 != 2
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How probable each document is for a language model; a seventh of the documents is held out."""
+    scores = lm_score.score(_documents(spark, tables), _vocabulary("byte_bpe_50k.json"), _teaches)
+    return scores.select("doc_id", (id_remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -182,10 +182,12 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
                     shard, held = Shard(pd.concat(held), mean_size), []
                 if shard is None:
                     continue
+                found = []
                 for query, asks in zip(rows.doc_id, rows.asks):
                     terms = np.array([a["term"] for a in asks], np.int64)
-                    ids, score = shard.search(terms, np.array([a["idf"] for a in asks]), query, k)
-                    yield pd.DataFrame({"query_id": query, "doc_id": ids, "score": score})
+                    best = shard.search(terms, np.array([a["idf"] for a in asks]), query, k)
+                    found += [(query, doc_id, score) for doc_id, score in zip(*best)]
+                yield pd.DataFrame(found, columns=["query_id", "doc_id", "score"])
 
     both = own.union(sent).repartition(shards, "shard").sortWithinPartitions("shard", F.col("size") < 0)
     found = both.mapInPandas(searched, "query_id long, doc_id long, score double")
