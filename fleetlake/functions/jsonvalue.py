@@ -55,13 +55,13 @@ def parse_strict(text: Column, fixed: Column | None = None) -> Column:
 def is_single_value(text: Column) -> Column:
     """True when nothing but white space follows the first JSON value in ``text``.
 
-    Assumes ``text`` parsed.  Fast path: the first ``}`` is the last character
-    of the trimmed text, so it closes the only object.  Otherwise string
+    Assumes ``text`` parsed.  Fast path: the text starts an object and its
+    first ``}`` is the last character, so it closes the only one.  Otherwise string
     literals are blanked, runs of other characters collapse to one token, and
     a depth scan checks that the first value closes exactly at the end.
     """
     trimmed = strip_ws(text)
-    fast = (F.length(trimmed) > 0) & (F.instr(trimmed, "}") == F.length(trimmed))
+    fast = trimmed.startswith("{") & (F.instr(trimmed, "}") == F.length(trimmed))
     masked = F.regexp_replace(trimmed, _STRING, "0")
     tokens = F.regexp_replace(masked, "[^\\[\\]{}]++", "0")
     chars = F.split(tokens, "")

@@ -4,7 +4,8 @@ Every rounded figure rounds half away from zero.  Means are computed exactly:
 each double is read as the decimal it prints as, scaled to an integer, summed
 as a wide decimal and divided with integer arithmetic, so a mean sitting on a
 rounding tie is never nudged by floating-point error.  A group holding a
-value beyond the scaled range falls back to the floating-point mean.
+value beyond the scaled range, or one with more decimals than the scale has,
+falls back to the floating-point mean.
 
 A mean is split into mergeable parts (``mean_parts``) that any ``groupBy``
 can compute with partial aggregation, and a final expression
@@ -16,15 +17,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values are scaled by 10**SCALE before summing; six decimals exceed what any
-# producer sends, and 18 digits bound the magnitude at 10**12.
+# Values are scaled by 10**SCALE before summing; six decimals are what producers
+# send at most as a rule, and 18 digits bound the magnitude at 10**12.
 SCALE = 6
 
 
 def scaled_long(col: Column) -> Column:
-    """``col * 10**SCALE`` as an exact long, null when out of range or null."""
+    """``col * 10**SCALE`` as an exact long, null when null, out of range or finer than ``SCALE`` decimals."""
     dec = col.try_cast(f"decimal(18,{SCALE})")
-    return (dec * F.lit(10 ** SCALE)).cast("bigint")
+    return F.when(dec.cast("double") == col, (dec * F.lit(10 ** SCALE)).cast("bigint"))
 
 
 def mean_parts(col: Column, prefix: str) -> list[Column]:

@@ -120,9 +120,9 @@ def limit_series(series: DataFrame, limit: int = 288, cap: int = SERIES_LIMIT_CA
 
 
 def percent_of(value, total) -> object:
-    """``round(value / total * 100, 1)`` half away from zero, in exact decimals."""
-    exact = value.cast("decimal(30,6)") * F.lit(100) / total.cast("decimal(20,0)")
-    return F.round(exact, 1).cast("double")
+    """``round(value / total * 100, 1)`` half away from zero, in exact decimals where they have room."""
+    exact = value.try_cast("decimal(30,6)") * F.lit(100) / total.cast("decimal(20,0)")
+    return F.coalesce(F.round(exact, 1).cast("double"), F.round(value / total * 100, 1))
 
 
 def effective_total(total_mb, default_mb: int = 8192):
@@ -194,7 +194,8 @@ def hourly_stats(readings: DataFrame, fields=("lux", "temperature", "humidity",
         "device", F.date_trunc("hour", "event_time").alias("hour"),
         F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value")) for f in fields])).alias("m"),
     ).select("device", "hour", "m.field", "m.value").filter(F.col("value").isNotNull())
-    exact = F.col("value").try_cast("decimal(28,8)")
+    fixed = F.col("value").try_cast("decimal(28,8)")
+    exact = F.when(fixed.cast("double") == F.col("value"), fixed)
     agg = long.groupBy("device", "field", "hour").agg(
         F.count("value").alias("n"), F.try_sum(exact).alias("__dec"), F.count(exact).alias("__k"),
         F.avg("value").alias("__f"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),

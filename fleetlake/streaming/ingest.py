@@ -15,7 +15,7 @@ from fleetlake.streaming.common import read_message_stream, run, with_trigger
 
 
 def stream_ingest(spark: SparkSession, landing_dir: str, readings_dir: str, rejects_dir: str, checkpoint_dir: str,
-                  trigger: str | None = None, wait: bool = True, max_files_per_trigger: int | None = 1) -> list:
+                  trigger: str | None = None, wait: bool = True, max_files_per_trigger: int | None = None) -> list:
     parsed = ingest.parse_messages(read_message_stream(spark, landing_dir, max_files_per_trigger))
     readings = ingest.to_readings(parsed)
     rejects = ingest.rejects(parsed)

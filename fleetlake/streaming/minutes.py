@@ -51,7 +51,7 @@ def merge_minutes(table: str):
 
 
 def stream_minutes(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str, lateness: str = "15 minutes",
-                   trigger: str | None = "5 minutes", wait: bool = False, max_files_per_trigger: int | None = 1, state_partitions: int | None = None) -> list:
+                   trigger: str | None = "5 minutes", wait: bool = False, max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> list:
     readings = ingest.to_readings(ingest.parse_messages(read_message_stream(spark, landing_dir, max_files_per_trigger)))
     q = start_stateful(
         with_trigger(

@@ -43,7 +43,6 @@ def make_status_updater(timeout_s: float):
         device = key[0]
         if state.hasTimedOut:
             last_seen, ip, _, rssi, _, cpu, _ = state.get
-            state.remove()
             yield pd.DataFrame([{"device": device, "online": False, "last_seen": last_seen, "ip": ip, "rssi": rssi,
                                  "cpu_temp": cpu}])
             return
@@ -90,7 +89,7 @@ def merge_into_status_table(status_table: str):
 
 def stream_status(spark: SparkSession, landing_dir: str, status_table: str, checkpoint_dir: str,
                   timeout_s: float = 20, trigger: str | None = "5 seconds", wait: bool = False,
-                  max_files_per_trigger: int | None = 1, state_partitions: int | None = None) -> list:
+                  max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> list:
     ship_package(spark)
     hb = ingest.heartbeats(ingest.parse_messages(read_message_stream(spark, landing_dir, max_files_per_trigger)))
     changes = status_changes(hb, timeout_s)

@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -15,8 +14,6 @@ UTC = dt.timezone.utc
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("fleetlake-tests", cores="2", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fleetlake-test-"))
     yield session
 
 

@@ -93,5 +93,15 @@ def test_stream_status_times_out_silent_devices(spark):
         assert seen_offline
         final = {r.device: (r.ip, r.rssi) for r in spark.read.parquet(table).collect()}
         assert final == {"a": ("192.0.2.7", -40.0), "b": (None, None)}
+        # A device that comes back without an ip keeps the one it had.
+        _land(spark, landing, [(3, "fleet/sensors", json.dumps({"device": "a"}), T + dt.timedelta(minutes=1))], "b")
+        back = None
+        while time.time() < deadline + 60 and back is None:
+            time.sleep(0.5)
+            try:
+                back = spark.read.parquet(table).where("device = 'a' and last_seen > timestamp'2000-01-01' and online").first()
+            except Exception:
+                continue
+        assert (back.ip, back.rssi) == ("192.0.2.7", -40.0)
     finally:
         q.stop()
