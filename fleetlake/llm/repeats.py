@@ -27,7 +27,7 @@ PART_BYTES = 1 << 17
 #: Segments handled together; a group with more goes on window by window.
 GROUP_ROWS = 100_000
 #: Bytes sorted together.
-SORT_BYTES = 8_000_000
+SORT_BYTES = 4_000_000
 
 _GRAM = 16
 _PLACE = np.uint64((1 << 20) - 1)
