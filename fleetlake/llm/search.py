@@ -1,9 +1,9 @@
 """Exact top-k search by BM25 over an inverted index cut into shards.
 
 Every shard holds postings with the largest weight of each block of documents.  A
-query adds up its terms from the strongest on until no unseen document can still
-enter its top k; block maxima then tell which documents seen so far can, and only
-those are scored in full.  Document frequencies and the mean length come from the
+query adds up its terms from the strongest on until no unseen document and few of the
+seen ones can still enter its top k; block maxima then rule out more of these, and only
+the rest are scored in full.  Document frequencies and the mean length come from the
 whole corpus, so the shards' results merge exactly.
 """
 
@@ -25,6 +25,8 @@ K1, B = 1.2, 0.75
 #: A shard has about so many postings, which bounds the memory of its task.
 SHARD_POSTINGS = 5_000_000
 BLOCK_DOCS = 64
+#: The most frequent terms of a shard also have a weight for every document in a table.
+FULL_ROWS = 256
 
 _WORD = re.compile(r"\w+")
 _ROWS = "doc_id long, size int, terms binary, counts binary"
@@ -97,6 +99,12 @@ class Shard:
         self.block_first = np.cumsum(self.blocks) - self.blocks
         self.most = np.maximum.reduceat(self.post_weight, self.first) if len(at) else np.zeros(0)
         self.asked = np.zeros(len(self.vocabulary))
+        common = np.argsort(-self.frequency, kind="stable")[:FULL_ROWS]
+        self.row = np.full(len(self.vocabulary), -1)
+        self.row[common] = np.arange(len(common))
+        self.full = np.zeros((len(common), len(self.ids)))
+        post = _spans(self.first[common], self.frequency[common])
+        self.full[np.repeat(np.arange(len(common)), self.frequency[common]), self.post_doc[post]] = self.post_weight[post]
 
     def search(self, terms: np.ndarray, idf: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """doc_ids and scores of the ``k`` best documents but ``own``, ties to the smaller doc_id."""
@@ -108,18 +116,22 @@ class Shard:
         at, idf = at[order], idf[order]
         rest = np.append(np.cumsum((idf * self.most[at])[::-1])[::-1], 0.0)
         work = np.cumsum(self.frequency[at])
-        seen, i, bar = np.zeros(len(self.ids)), 0, 0.0
+        seen, i, bar, few = np.zeros(len(self.ids)), 0, 0.0, False
         mine = np.searchsorted(self.ids, own)
         mine = mine if mine < len(self.ids) and self.ids[mine] == own else None
-        while i < len(at) and bar <= rest[i]:
-            j = max(i + 1, int(np.searchsorted(work, (work[i - 1] if i else 0) + len(self.ids) // 2)))
-            n = self.frequency[at[i:j]]
-            post = _spans(self.first[at[i:j]], n)
-            seen += np.bincount(self.post_doc[post], self.post_weight[post] * np.repeat(idf[i:j], n), len(seen))
+        while i < len(at) and not (few and bar > rest[i]):
+            j = max(i + 1, int(np.searchsorted(work, (work[i - 1] if i else 0) + 4 * len(self.ids))))
+            row, part = self.row[at[i:j]], idf[i:j]
+            seen += part[row >= 0] @ self.full[row[row >= 0]]
+            rare = at[i:j][row < 0]
+            n = self.frequency[rare]
+            post = _spans(self.first[rare], n)
+            seen += np.bincount(self.post_doc[post], self.post_weight[post] * np.repeat(part[row < 0], n), len(seen))
             if mine is not None:
                 seen[mine] = 0
             bar = np.partition(seen, -k)[-k] if len(seen) > k else 0.0
             i = min(j, len(at))
+            few = np.count_nonzero(seen + rest[i] >= bar) <= len(seen) // 100 + k
         n = self.blocks[at[i:]]
         post = _spans(self.block_first[at[i:]], n)
         room = np.bincount(self.block[post], self.block_most[post] * np.repeat(idf[i:], n), len(self.ids) // BLOCK_DOCS + 1)
@@ -189,7 +201,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
                     found += [(query, doc_id, score) for doc_id, score in zip(*best)]
                 yield pd.DataFrame(found, columns=["query_id", "doc_id", "score"])
 
-    both = own.union(sent).repartition(shards, "shard").sortWithinPartitions("shard", F.col("size") < 0)
+    both = own.union(sent).repartitionByRange(shards, "shard").sortWithinPartitions("shard", F.col("size") < 0)
     found = both.mapInPandas(searched, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return found.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
