@@ -34,6 +34,8 @@ SEED = 7
 
 _VECTOR = "vec_id long, vector array<double>"
 _BLOCK = 2_000_000
+#: Finds a task holds before it keeps only each query's best, and passes them on if they are still many.
+_HELD = 500_000
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -57,6 +59,13 @@ def _best(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> t
     return who, ids[what], (queries[who] * points[what]).sum(1)
 
 
+def _leading(rows: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The ``k`` best different finds of each query."""
+    every = pd.concat(rows).drop_duplicates(["group_id", "vec_id"])
+    every = every.sort_values(["group_id", "score", "vec_id"], ascending=[True, False, True])
+    return every[every.groupby("group_id").cumcount() < k]
+
+
 class Hashing:
     """Random projections of all tables, and how near a query's neighbours are (as a cosine)."""
 
@@ -155,6 +164,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, ids, found = None, np.zeros(0, np.int64), []
+        best: list[pd.DataFrame] = []
         for batch in batches:
             for (now, asks), rows in batch.groupby(["place", "asks"], sort=False):
                 matrix, own = np.stack(rows.vector), rows.vec_id.to_numpy()
@@ -168,7 +178,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                     step = max(1, _BLOCK // len(ids))
                     for i in range(0, len(own), step):
                         who, what, score = _best(matrix[i : i + step], found[0], ids, k + 1)
-                        yield pd.DataFrame({"group_id": own[i : i + step][who], "vec_id": what, "score": score})
+                        best.append(pd.DataFrame({"group_id": own[i : i + step][who], "vec_id": what, "score": score}))
+            if sum(map(len, best)) > _HELD:
+                best = [_leading(best, k + 1)]
+                if len(best[0]) > _HELD // 2:
+                    yield best.pop()
+        if best:
+            yield _leading(best, k + 1)
 
     met = both.repartition("place").sortWithinPartitions("place", "asks").mapInPandas(searched, "group_id long, vec_id long, score double")
     by_score = [F.desc("score"), F.col("vec_id")]
