@@ -39,6 +39,15 @@ def mean_parts(col: Column, prefix: str) -> list[Column]:
     ]
 
 
+def merged_mean_parts(prefix: str) -> list[Column]:
+    """The parts of a mean over groups whose own parts ``mean_parts`` gave."""
+    s, k, n, f = (F.col(f"{prefix}__{p}") for p in "sknf")
+    return [
+        F.try_sum(s).alias(f"{prefix}__s"), F.sum(k).alias(f"{prefix}__k"), F.sum(n).alias(f"{prefix}__n"),
+        (F.sum(f * n) / F.sum(n)).alias(f"{prefix}__f"),
+    ]
+
+
 def weighted_mean_parts(col: Column, weight: Column, prefix: str) -> list[Column]:
     """Mergeable aggregates for sum(col * weight) / sum(weight), exactly."""
     scaled = scaled_long(col)

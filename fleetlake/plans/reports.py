@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlake import config
 from fleetlake.operators import air as air_ops
+from fleetlake.operators import climate
 from fleetlake.operators import decode as dec
 from fleetlake.operators import diagnostics as diag
 from fleetlake.operators import forecast as fc
@@ -368,3 +369,24 @@ def photo_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity and block sizes of every archived fetch (the storing job is ``maintenance.read_forecasts_job``)."""
     return fc.read_forecasts(_table(spark, tables_dir, "forecasts"))
+
+
+# --- sites and climate --------------------------------------------------------------------
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived temperature forecasts against what nodes at the site measured."""
+    tables = [_table(spark, tables_dir, name) for name in ("forecasts", "recent_minutes", "placements")]
+    return climate.forecast_accuracy(*tables)
+
+
+def growth_diary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daytime images of each camera and day beside the weather at its site."""
+    minutes, placements = (_table(spark, tables_dir, name) for name in ("recent_minutes", "placements"))
+    return climate.growth_diary(daytime_filter(spark, tables_dir), minutes, placements)
+
+
+def monthly_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly temperatures per device from all stored minutes, newer ones first where both tables hold one."""
+    recent, history = (_table(spark, tables_dir, name) for name in ("recent_minutes", "minute_history"))
+    return climate.monthly_climate(rollup.merge_minutes(history, recent))

@@ -1,0 +1,145 @@
+"""A table by event date that jobs of different runs, and different processes, share.
+
+Rows are written once, into a new part folder, and never changed.  What the
+table holds is stated by its newest version file, so a reader always sees one
+whole version, also while another job appends, merges or expires rows::
+
+    <table>/data/part=<id>/event_date=<date>/   rows of one write
+    <table>/versions/<number>.json              parts of each date with their row counts
+
+Folders that no version names any more are left to the storage's own
+expiry rules; this module deletes nothing.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlake.sources.sinks import file_system
+
+DATE = "event_date"
+#: Where Spark puts rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+class DatedTable:
+    """The table at ``path`` with the columns of ``schema`` (DDL text, without ``event_date``)."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+
+    def _newest(self) -> tuple[int, dict]:
+        fs, folder = file_system(self.spark, f"{self.path}/versions")
+        if not fs.exists(folder):
+            return 0, {"parts": {}, "facts": {}}
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        number = max((int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()), default=0)
+        if not number:
+            return 0, {"parts": {}, "facts": {}}
+        _, file = file_system(self.spark, f"{self.path}/versions/{number:010d}.json")
+        stream = fs.open(file)
+        try:
+            return number, json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, number: int, parts: dict, facts: dict) -> None:
+        """Make ``parts`` the content of the table, unless another job changed it meanwhile."""
+        text = json.dumps({"parts": {d: p for d, p in sorted(parts.items()) if p}, "facts": facts}, default=str)
+        fs, draft = file_system(self.spark, f"{self.path}/versions/draft-{uuid.uuid4().hex}")
+        _, final = file_system(self.spark, f"{self.path}/versions/{number + 1:010d}.json")
+        out = fs.create(draft, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"{self.path} was changed by another job; run this one again")
+
+    def _write(self, df: DataFrame) -> dict[str, dict[str, int]]:
+        """Write rows as a new part; returns its row count for each date."""
+        part = uuid.uuid4().hex[:12]
+        folder = f"{self.path}/data/part={part}"
+        # One shuffle gathers each date into few files; a large date is split over tasks.
+        df.hint("rebalance", DATE).write.partitionBy(DATE).parquet(folder)
+        written = self.spark.read.schema(f"{self.schema}, {DATE} string").parquet(folder)
+        # One row per date, counted from file footers.
+        return {r[0] or NO_DATE: {part: r[1]} for r in written.groupBy(DATE).count().collect()}
+
+    def facts(self) -> dict:
+        """Notes that jobs keep with the table, such as how far a source has been loaded."""
+        return self._newest()[1]["facts"]
+
+    def dates(self) -> list[str]:
+        return sorted(d for d in self._newest()[1]["parts"] if d != NO_DATE)
+
+    def rows(self) -> int:
+        """Number of dated rows, known without reading the table."""
+        return sum(n for d, p in self._newest()[1]["parts"].items() if d != NO_DATE for n in p.values())
+
+    def read(self, dates=None) -> DataFrame:
+        """Rows of the given dates only, or of every date."""
+        parts = self._newest()[1]["parts"]
+        wanted = [d for d in parts if d != NO_DATE] if dates is None else [d for d in dates if d in parts]
+        return self._read(parts, wanted)
+
+    def read_since(self, moment: dt.datetime) -> DataFrame:
+        """Rows of the date of ``moment`` and later dates; earlier files aren't opened."""
+        return self.read([d for d in self.dates() if d >= moment.date().isoformat()])
+
+    def undated(self) -> DataFrame:
+        """Rows written without a date."""
+        return self._read(self._newest()[1]["parts"], [NO_DATE])
+
+    def _read(self, parts: dict, dates) -> DataFrame:
+        paths = [f"{self.path}/data/part={p}/{DATE}={d}" for d in dates for p in parts.get(d, {})]
+        schema = f"{self.schema}, part string, {DATE} date"
+        if not paths:
+            return self.spark.createDataFrame([], schema).drop("part")
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths).drop("part")
+
+    def append(self, df: DataFrame, **facts) -> int:
+        """Add rows; returns how many of them have a date."""
+        number, state = self._newest()
+        added = self._write(df)
+        parts = {d: dict(p) for d, p in state["parts"].items()}
+        for date, counts in added.items():
+            parts.setdefault(date, {}).update(counts)
+        # Dates that gained rows wait for whoever derives tables from this one.
+        pending = sorted({*state["facts"].get("pending", []), *(d for d in added if d != NO_DATE)})
+        self._publish(number, parts, state["facts"] | {"pending": pending} | facts)
+        return sum(n for d, c in added.items() if d != NO_DATE for n in c.values())
+
+    def replace(self, df: DataFrame, dates, **facts) -> None:
+        """Let ``df``, which may derive from this table, take the place of all rows of ``dates``."""
+        number, state = self._newest()
+        parts = {d: p for d, p in state["parts"].items() if d not in set(dates)}
+        self._publish(number, parts | self._write(df), state["facts"] | facts)
+
+    def note(self, **facts) -> None:
+        number, state = self._newest()
+        self._publish(number, state["parts"], state["facts"] | facts)
+
+    def expire(self, time_col: str, cutoff: dt.datetime, keep_equal: bool) -> int:
+        """Take out rows older than ``cutoff``; returns how many.
+
+        Whole dates leave the table by name; only the date of the cutoff is
+        read, and written again if it holds expired rows.
+        """
+        before, edge = self.rows(), cutoff.date().isoformat()
+        number, state = self._newest()
+        parts = {d: p for d, p in state["parts"].items() if d == NO_DATE or d >= edge}
+        day = self._read(parts, [edge])
+        limit = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+        keep = (F.col(time_col) >= limit) if keep_equal else (F.col(time_col) > limit)
+        if edge in parts and day.filter(~keep).limit(1).count():
+            del parts[edge]
+            parts |= self._write(day.filter(keep))
+        if parts != state["parts"]:
+            self._publish(number, parts, state["facts"])
+        return before - self.rows()

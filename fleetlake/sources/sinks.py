@@ -32,20 +32,21 @@ def mark_created(path: str) -> None:
     _CREATED.add(path.rstrip("/"))
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def list_partitions(spark: SparkSession, table: str, column: str) -> list[str]:
     """Values of the ``column=value`` sub-folders of a partitioned table."""
-    fs, p = _fs(spark, table)
+    fs, p = file_system(spark, table)
     if not fs.exists(p):
         return []
     prefix = f"{column}="
@@ -58,8 +59,8 @@ def list_partitions(spark: SparkSession, table: str, column: str) -> list[str]:
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     parent = d.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -70,7 +71,7 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 def _delete_created(spark: SparkSession, path: str) -> None:
     if not created_here(path):
         raise PermissionError(f"refusing to delete {path}: not created by this job")
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.delete(p, True)
     _CREATED.discard(path.rstrip("/"))
 
@@ -171,10 +172,10 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values) -> lis
     """Remove whole partitions of a table this job created; returns the values removed."""
     if not created_here(table):
         raise PermissionError(f"refusing to drop partitions of {table}: not created by this job")
-    fs, _ = _fs(spark, table)
+    fs, _ = file_system(spark, table)
     dropped = []
     for v in values:
-        _, p = _fs(spark, f"{table.rstrip('/')}/{column}={v}")
+        _, p = file_system(spark, f"{table.rstrip('/')}/{column}={v}")
         if fs.exists(p):
             fs.delete(p, True)
             dropped.append(str(v))
@@ -184,7 +185,7 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values) -> lis
 def write_report(spark: SparkSession, table: str, name: str, payload: dict) -> str:
     """A small JSON note beside a table's data (ignored by readers: it starts with '_')."""
     path = f"{table.rstrip('/')}/_{name}.json"
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(json.dumps(payload, default=str).encode("utf-8")))
@@ -194,7 +195,7 @@ def write_report(spark: SparkSession, table: str, name: str, payload: dict) -> s
 
 
 def read_report(spark: SparkSession, table: str, name: str) -> dict:
-    fs, p = _fs(spark, f"{table.rstrip('/')}/_{name}.json")
+    fs, p = file_system(spark, f"{table.rstrip('/')}/_{name}.json")
     stream = fs.open(p)
     try:
         jvm = spark.sparkContext._jvm

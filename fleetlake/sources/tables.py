@@ -16,6 +16,7 @@ SCHEMAS = {
         "pressure double, adc0_voltage double, adc1_voltage double, rssi double, cpu_usage double, "
         "cpu_temp double, mem_used double, n bigint"
     ),
+    "placements": "name string, site string",
     "frames": (
         "device string, sample_id bigint, sensor string, raw binary, device_clock bigint, ticks_ms bigint"
     ),
@@ -43,6 +44,9 @@ SCHEMAS = {
 }
 
 
+SCHEMAS["recent_minutes"] = SCHEMAS["minute_history"]
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a landed table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
