@@ -103,6 +103,11 @@ def number_or_null(v: Column) -> Column:
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "double"))
 
 
+def number_as_string(text: Column, key: str) -> Column:
+    """A variant string holding the number at ``key`` as JSON text, with its decimal point."""
+    return F.parse_json(F.concat(F.lit('"'), F.from_json(text, f"{key} string")[key], F.lit('"')))
+
+
 def is_container(v: Column) -> Column:
     return v.isNotNull() & json_kind(v).isin("OBJ", "ARR")
 

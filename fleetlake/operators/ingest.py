@@ -25,8 +25,6 @@ READING_COLUMNS = [
     "is_backfill", "event_date",
 ]
 
-REJECT_REASONS = ("encoding", "syntax", "not_object", "identity")
-
 
 def materialize(df: DataFrame, **exprs: Column) -> DataFrame:
     """Evaluate ``exprs`` once per row, as the output of a one-row generator.
@@ -61,6 +59,13 @@ def parse_messages(messages: DataFrame, text_col: str = "value") -> DataFrame:
         __single=F.when(F.col("v").isNotNull(), J.is_single_value(F.col("__fixed"))),
         f=F.try_variant_get(F.col("v"), "$", _FIELDS_TYPE),
     )
+    # Numeric names keep the text of the number: 1 and 1.0 are two devices.
+    staged = staged.withColumnRenamed("f", "__f")
+    named = F.col("__f")
+    for key in ("device", "type"):
+        number = J.is_json_number(F.col("__f")[key])
+        named = F.when(number, named.withField(key, J.number_as_string(F.col("__fixed"), key))).otherwise(named)
+    staged = materialize(staged, f=named).drop("__f")
     f = F.col("f")
     # A bare non-finite number is one valid JSON value, just not an object.
     bare_number = J.strip_ws(text).isin("NaN", "Infinity", "-Infinity")

@@ -213,6 +213,34 @@ def retention_runs(spark: SparkSession, tables_dir: str, first_run="2026-03-02 0
     return spark.createDataFrame(log, f"run_at string, {counts}").withColumn("run_at", F.col("run_at").cast("timestamp"))
 
 
+def apply_retention_readings(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF,
+                             keep_days: int = config.READINGS_KEEP_DAYS) -> DataFrame:
+    """Readings left after those older than ``keep_days`` expired; one exactly that old stays."""
+    store = fresh_dir(spark, "store")
+    add_live(spark, tables_dir, store, as_of)
+    readings = readings_table(spark, store)
+    readings.expire("event_time", parse_instant(as_of) - dt.timedelta(days=keep_days), keep_equal=True)
+    return readings.read().select("ingest_seq", "device", "event_time", "event_date")
+
+
+def apply_retention_minutes(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF,
+                            keep_years: int = config.MINUTES_KEEP_YEARS) -> DataFrame:
+    """Stored minutes left after those of two calendar years ago and before expired."""
+    minutes = minutes_table(spark, fresh_dir(spark, "store"))
+    import_minutes(minutes, read_table(spark, tables_dir, "minute_history").dropDuplicates(["device", "minute"]))
+    minutes.expire("minute", years_back(parse_instant(as_of), keep_years), keep_equal=False)
+    return minutes.read().select("device", "minute", "temperature", "n")
+
+
+def compact_partitions(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF) -> DataFrame:
+    """The readings table rewritten into few files per date, sorted by device and time."""
+    store = fresh_dir(spark, "store")
+    add_live(spark, tables_dir, store, as_of)
+    readings = readings_table(spark, store)
+    readings.compact(("device", "event_time"))
+    return readings.read().select("ingest_seq", "device", "event_time", "lux", "temperature", "event_date")
+
+
 # --- reports over the store ---------------------------------------------------------------
 
 

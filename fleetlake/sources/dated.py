@@ -27,6 +27,10 @@ DATE = "event_date"
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _count(parts: dict[str, dict[str, int]]) -> int:
+    return sum(n for date, counts in parts.items() if date != NO_DATE for n in counts.values())
+
+
 class DatedTable:
     """The table at ``path`` with the columns of ``schema`` (DDL text, without ``event_date``)."""
 
@@ -61,12 +65,12 @@ class DatedTable:
         if fs.exists(final) or not fs.rename(draft, final):
             raise RuntimeError(f"{self.path} was changed by another job; run this one again")
 
-    def _write(self, df: DataFrame) -> dict[str, dict[str, int]]:
+    def _write(self, df: DataFrame, gather: bool = True) -> dict[str, dict[str, int]]:
         """Write rows as a new part; returns its row count for each date."""
         part = uuid.uuid4().hex[:12]
         folder = f"{self.path}/data/part={part}"
         # One shuffle gathers each date into few files; a large date is split over tasks.
-        df.hint("rebalance", DATE).write.partitionBy(DATE).parquet(folder)
+        (df.hint("rebalance", DATE) if gather else df).write.partitionBy(DATE).parquet(folder)
         written = self.spark.read.schema(f"{self.schema}, {DATE} string").parquet(folder)
         # One row per date, counted from file footers.
         return {r[0] or NO_DATE: {part: r[1]} for r in written.groupBy(DATE).count().collect()}
@@ -80,7 +84,7 @@ class DatedTable:
 
     def rows(self) -> int:
         """Number of dated rows, known without reading the table."""
-        return sum(n for d, p in self._newest()[1]["parts"].items() if d != NO_DATE for n in p.values())
+        return _count(self._newest()[1]["parts"])
 
     def read(self, dates=None) -> DataFrame:
         """Rows of the given dates only, or of every date."""
@@ -113,7 +117,7 @@ class DatedTable:
         # Dates that gained rows wait for whoever derives tables from this one.
         pending = sorted({*state["facts"].get("pending", []), *(d for d in added if d != NO_DATE)})
         self._publish(number, parts, state["facts"] | {"pending": pending} | facts)
-        return sum(n for d, c in added.items() if d != NO_DATE for n in c.values())
+        return _count(added)
 
     def replace(self, df: DataFrame, dates, **facts) -> None:
         """Let ``df``, which may derive from this table, take the place of all rows of ``dates``."""
@@ -121,18 +125,28 @@ class DatedTable:
         parts = {d: p for d, p in state["parts"].items() if d not in set(dates)}
         self._publish(number, parts | self._write(df), state["facts"] | facts)
 
+    def compact(self, cluster_by, dates=None, file_bytes: int = 128 * 1024 * 1024) -> None:
+        """Rewrite dates into files of about ``file_bytes``, sorted by ``cluster_by``; no row changes."""
+        number, state = self._newest()
+        chosen = [d for d in state["parts"] if d != NO_DATE and (dates is None or d in dates)]
+        folders = [file_system(self.spark, f"{self.path}/data/part={p}/{DATE}={d}") for d in chosen for p in state["parts"][d]]
+        files = sum(fs.getContentSummary(folder).getLength() for fs, folder in folders) // file_bytes + 1
+        order = [DATE, *cluster_by]
+        rows = self._read(state["parts"], chosen).repartitionByRange(int(files), *order).sortWithinPartitions(*order)
+        self._publish(number, state["parts"] | self._write(rows, gather=False), state["facts"])
+
     def note(self, **facts) -> None:
         number, state = self._newest()
         self._publish(number, state["parts"], state["facts"] | facts)
 
     def expire(self, time_col: str, cutoff: dt.datetime, keep_equal: bool) -> int:
-        """Take out rows older than ``cutoff``; returns how many.
+        """Take out rows older than ``cutoff``; returns how many, also kept as ``deleted_count``.
 
         Whole dates leave the table by name; only the date of the cutoff is
         read, and written again if it holds expired rows.
         """
-        before, edge = self.rows(), cutoff.date().isoformat()
         number, state = self._newest()
+        edge = cutoff.date().isoformat()
         parts = {d: p for d, p in state["parts"].items() if d == NO_DATE or d >= edge}
         day = self._read(parts, [edge])
         limit = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
@@ -140,6 +154,6 @@ class DatedTable:
         if edge in parts and day.filter(~keep).limit(1).count():
             del parts[edge]
             parts |= self._write(day.filter(keep))
-        if parts != state["parts"]:
-            self._publish(number, parts, state["facts"])
-        return before - self.rows()
+        gone = _count(state["parts"]) - _count(parts)
+        self._publish(number, parts, state["facts"] | {"deleted_count": gone, "cutoff": str(cutoff)})
+        return gone

@@ -3,7 +3,7 @@
 * appends go through Spark's commit protocol, one folder per partition value;
 * a replacement is written to a fresh staging folder first and only then
   swapped in, so a job never reads and overwrites the same files at once;
-* partition-scoped replacement (upserts, retention's boundary day) stages the
+* partition-scoped replacement (upserts) stages the
   new rows, then overwrites just those partitions with dynamic overwrite.
 
 Folders are only ever deleted when this process created them (see
@@ -13,7 +13,6 @@ superseded version of such a table is left beside it for its owner.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,20 +43,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_partitions(spark: SparkSession, table: str, column: str) -> list[str]:
-    """Values of the ``column=value`` sub-folders of a partitioned table."""
-    fs, p = file_system(spark, table)
-    if not fs.exists(p):
-        return []
-    prefix = f"{column}="
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
-    return sorted(out)
-
-
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = file_system(spark, src)
     _, d = file_system(spark, dst)
@@ -168,43 +153,6 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str) -> list[st
     return [str(v) for v in values]
 
 
-def drop_partitions(spark: SparkSession, table: str, column: str, values) -> list[str]:
-    """Remove whole partitions of a table this job created; returns the values removed."""
-    if not created_here(table):
-        raise PermissionError(f"refusing to drop partitions of {table}: not created by this job")
-    fs, _ = file_system(spark, table)
-    dropped = []
-    for v in values:
-        _, p = file_system(spark, f"{table.rstrip('/')}/{column}={v}")
-        if fs.exists(p):
-            fs.delete(p, True)
-            dropped.append(str(v))
-    return dropped
-
-
-def write_report(spark: SparkSession, table: str, name: str, payload: dict) -> str:
-    """A small JSON note beside a table's data (ignored by readers: it starts with '_')."""
-    path = f"{table.rstrip('/')}/_{name}.json"
-    fs, p = file_system(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(json.dumps(payload, default=str).encode("utf-8")))
-    finally:
-        out.close()
-    return path
-
-
-def read_report(spark: SparkSession, table: str, name: str) -> dict:
-    fs, p = file_system(spark, f"{table.rstrip('/')}/_{name}.json")
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(text)
-
-
 def merge_by_key(batch: DataFrame, table: str, key: str = "device", buckets: int = 64) -> list[str]:
     """Upsert ``batch`` into a table bucketed by a hash of ``key``, rewriting only touched buckets.
 

@@ -126,3 +126,11 @@ def test_reject_summary(spark):
     rows = [sensor(1, "{", R), sensor(2, "{", R), sensor(3, "[]", R), sensor(4, '{"a":1}', R)]
     got = {(r.topic, r.reason): r.n for r in ingest.reject_summary(_parse(spark, rows)).collect()}
     assert got == {("fleet/sensors", "syntax"): 2, ("fleet/sensors", "not_object"): 1}
+
+
+def test_numeric_names_keep_their_text(spark):
+    # Payloads made up for this test.
+    sent = ['{"device": 1}', '{"device": 1.0, "type": 2.5}', '{"device": "1.0"}', '{"device": true}']
+    rows = messages(spark, [sensor(i, text, BASE) for i, text in enumerate(sent)])
+    got = ingest.to_readings(ingest.parse_messages(rows)).orderBy("ingest_seq").collect()
+    assert [(r.device, r.sensor_type) for r in got] == [("1", "unknown"), ("1.0", "2.5"), ("1.0", "unknown"), ("true", "unknown")]

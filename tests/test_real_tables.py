@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from fleetlake.plans import reports
+from fleetlake.plans import reports, store
 from tests import brute
 
 UTC = dt.timezone.utc
@@ -181,13 +181,13 @@ def test_retention_and_minute_tier_jobs(spark, tables):
 
     rows, _ = brute.readings(tables)
     cutoff = dt.datetime(2026, 3, 1, tzinfo=UTC)
-    kept = {r.ingest_seq for r in maintenance.apply_retention_readings_job(spark, tables).collect()}
+    kept = {r.ingest_seq for r in store.apply_retention_readings(spark, tables).collect()}
     assert kept == {s for s, r in rows.items() if r["event_time"] >= cutoff}
 
     history = {}
     for r in pq.read_table(f"{tables}/minute_history.parquet").to_pylist():
         history[(r["device"], r["minute"])] = r
-    kept_minutes = {(r.device, _utc(r.minute)) for r in maintenance.apply_retention_minutes_job(spark, tables).collect()}
+    kept_minutes = {(r.device, _utc(r.minute)) for r in store.apply_retention_minutes(spark, tables).collect()}
     assert kept_minutes == {k for k in history if k[1] > dt.datetime(2024, 3, 9, tzinfo=UTC)}
 
     fresh = {(r.device, _utc(r.minute)): r for r in reports.rollup_minutes(spark, tables).collect()}

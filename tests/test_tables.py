@@ -1,11 +1,10 @@
 import datetime as dt
 
-import pytest
-
 from fleetlake.operators import rollup
 from fleetlake.plans import maintenance as M
 from fleetlake.session import fresh_dir
 from fleetlake.sources import sinks
+from fleetlake.sources.dated import DatedTable
 from tests.helpers import reading, readings_rows
 
 T = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -17,30 +16,42 @@ def _readings(spark):
     return readings_rows(spark, rows).withColumn("event_date", rollup.F.to_date("event_time"))
 
 
-def test_retention_drops_partitions_and_rewrites_boundary(spark):
-    path = fresh_dir(spark, "t-readings")
-    sinks.append(_readings(spark), path, "event_date")
-    deleted = M.apply_retention(spark, path, "event_time", T + dt.timedelta(hours=1), keep_equal=True)
-    kept = sorted(r.ingest_seq for r in spark.read.parquet(path).collect())
-    assert (deleted, kept) == (3, [4, 5])
-    assert sinks.read_report(spark, path, "retention")["deleted_count"] == 3
-    assert sinks.list_partitions(spark, path, "event_date") == ["2026-03-01", "2026-03-02"]
+def _table(spark, copies=1):
+    rows = _readings(spark).select("ingest_seq", "device", "event_time", "event_date")
+    table = DatedTable(spark, fresh_dir(spark, "t-readings"), "ingest_seq bigint, device string, event_time timestamp")
+    for _ in range(copies):
+        table.append(rows.repartition(3))
+    return table
+
+
+def test_retention_drops_dates_and_rewrites_boundary(spark):
+    table = _table(spark)
+    deleted = table.expire("event_time", T + dt.timedelta(hours=1), keep_equal=True)
+    assert (deleted, sorted(r.ingest_seq for r in table.read().collect())) == (3, [4, 5])
+    assert table.facts()["deleted_count"] == 3
+    assert table.dates() == ["2026-03-01", "2026-03-02"]
 
 
 def test_retention_cutoff_equal_is_kept_or_deleted(spark):
     for keep_equal, expected in ((True, [3, 4, 5]), (False, [4, 5])):
-        path = fresh_dir(spark, "t-readings")
-        sinks.append(_readings(spark), path, "event_date")
-        M.apply_retention(spark, path, "event_time", T, keep_equal=keep_equal)
-        assert sorted(r.ingest_seq for r in spark.read.parquet(path).collect()) == expected
+        table = _table(spark)
+        table.expire("event_time", T, keep_equal=keep_equal)
+        assert sorted(r.ingest_seq for r in table.read().collect()) == expected
+
+
+def test_expired_files_are_left_to_the_storage(spark):
+    table = _table(spark)
+    files = table.read().inputFiles()
+    table.expire("event_time", T + dt.timedelta(days=9), keep_equal=True)
+    assert table.rows() == 0 and table.read().count() == 0
+    assert spark.read.parquet(*files).count() == 5
 
 
-def test_tables_made_elsewhere_are_never_deleted(spark):
-    path = fresh_dir(spark, "foreign")
-    _readings(spark).write.partitionBy("event_date").parquet(path)
-    with pytest.raises(PermissionError):
-        sinks.drop_partitions(spark, path, "event_date", ["2026-02-27"])
-    assert len(sinks.list_partitions(spark, path, "event_date")) == 4
+def test_exported_device_names_come_back_unchanged(spark):
+    names = ["", "007", "7", "1.0", "out-1 "]
+    series = spark.createDataFrame([(n, "2026-03-01 00:00", 1.5) for n in names], "device string, t string, v double")
+    folder = M.export_series(series, fresh_dir(spark, "t-export"))
+    assert sorted(r.device for r in M.read_export(spark, folder).collect()) == sorted(names)
 
 
 def test_upsert_rewrites_only_touched_dates_and_is_idempotent(spark):
@@ -61,19 +72,13 @@ def test_upsert_rewrites_only_touched_dates_and_is_idempotent(spark):
 
 
 def test_compaction_keeps_every_row_and_orders_each_date(spark):
-    path = fresh_dir(spark, "t-compact")
-    df = _readings(spark)
-    for _ in range(3):
-        sinks.append(df.repartition(3), path, "event_date")
-    before = sorted(tuple(r) for r in spark.read.parquet(path).select("ingest_seq", "device", "event_time").collect())
-    M.compact_partitions(spark, path)
-    after_df = spark.read.parquet(path)
-    after = sorted(tuple(r) for r in after_df.select("ingest_seq", "device", "event_time").collect())
-    assert before == after and len(after) == 15
-    files = [f for f in spark.read.parquet(path).inputFiles()]
-    assert len(files) <= 4
-    for d in sinks.list_partitions(spark, path, "event_date"):
-        part = spark.read.parquet(f"{path}/event_date={d}").select("device", "event_time").collect()
+    table = _table(spark, copies=3)
+    before, open_reader = sorted(map(tuple, table.read().collect())), table.read()
+    table.compact(("device", "event_time"))
+    assert sorted(map(tuple, table.read().collect())) == before == sorted(map(tuple, open_reader.collect()))
+    assert len(before) == 15 and len(table.read().inputFiles()) <= 4
+    for d in table.dates():
+        part = table.read([d]).select("device", "event_time").collect()
         assert part == sorted(part)
 
 
