@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +22,30 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, grouped_by: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
     Later steps start from the files, so a lost executor repeats none of the
     work before them and steps that use the table twice compute it once.  The
-    folder is new; the file system removes it when the application ends.
+    folder is new; the file system removes it when the application ends.  With
+    ``grouped_by`` the files are bucketed, and grouping by that column later moves no rows.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    if grouped_by:
+        table = f"stored_{uuid.uuid4().hex}"
+        writer.option("path", path).bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), grouped_by).saveAsTable(table)
+    else:
+        writer.parquet(path)
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    kept = spark.read.schema(df.schema).parquet(path)
+    if grouped_by:
+        kept = spark.table(table)
+        spark.sql(f"DROP TABLE {table}")  # its name only: files under a path of their own stay
+    else:
+        kept = spark.read.schema(df.schema).parquet(path)
     _LIVE[id(kept)] = path
     return kept
 

@@ -7,12 +7,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 
 #: Characters of text whose distinct words are gathered together.
 BLOCK_CHARS = 24_000_000
 
 #: Columns of a block but for its words: number ``i`` stands for the i-th of them.
-BLOCK = "block long, doc_ids array<long>, sizes array<int>, low binary, high binary"
+BLOCK = "block long, doc_ids array<long>, sizes array<int>, numbers array<binary>"
+
+
+def packed(numbers: np.ndarray) -> list[bytes]:
+    """Whole numbers below 2**32 in little space: their first, second, third and fourth bytes, each compressed."""
+    zstd = zstandard.ZstdCompressor()
+    return [zstd.compress(np.ascontiguousarray(b)) for b in numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T]
+
+
+def unpacked(parts: list[bytes]) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    zstd = zstandard.ZstdDecompressor()
+    return np.stack([np.frombuffer(zstd.decompress(p), np.uint8) for p in parts], axis=1).view("<u4").ravel().astype(np.int64)
 
 
 class _Numbers(dict):
@@ -24,17 +37,12 @@ class _Numbers(dict):
 
 
 def numbered(cut: Callable[[str], list]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Rows of doc_id and text become blocks; ``cut`` gives a text's words in order.
-
-    The numbers' low and high halves are kept apart, as the high ones compress well.
-    """
+    """Rows of doc_id and text become blocks; ``cut`` gives a text's words in order."""
 
     def block(ids: list, parts: list, numbers: _Numbers) -> pd.DataFrame:
         name = int.from_bytes(os.urandom(8), "little") >> 1
-        flat = np.concatenate(parts)
-        low, high = flat.astype("<u2").tobytes(), (flat >> 16).astype("<u2").tobytes()
         sizes = [len(p) for p in parts]
-        return pd.DataFrame({"block": [name], "doc_ids": [ids], "sizes": [sizes], "low": [low], "high": [high], "words": [list(numbers)]})
+        return pd.DataFrame({"block": [name], "doc_ids": [ids], "sizes": [sizes], "numbers": [packed(np.concatenate(parts))], "words": [list(numbers)]})
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, parts, numbers, chars = [], [], _Numbers(), 0
@@ -50,8 +58,3 @@ def numbered(cut: Callable[[str], list]) -> Callable[[Iterator[pd.DataFrame]], I
             yield block(ids, parts, numbers)
 
     return blocks
-
-
-def numbers_of(row) -> np.ndarray:
-    """All word numbers of a block, document after document."""
-    return np.frombuffer(row.low, "<u2").astype(np.int64) | np.frombuffer(row.high, "<u2").astype(np.int64) << 16
