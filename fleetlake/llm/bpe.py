@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.scratch import prepare, stored
-from fleetlake.llm.tokens import REMEMBERED, loaded, share_vocabulary, split_words
+from fleetlake.llm.tokens import REMEMBERED, loaded, read_ranks, share_vocabulary, split_words
 from fleetlake.llm.word_blocks import BLOCK, numbered, packed, unpacked
 
+#: Characters of text in a block, all of whose ids a task holds at once.
+BLOCK_CHARS = 12_000_000
+
 
 def _words(text: str) -> list[str]:
     """The words of a text, all but the first with the space before them."""
@@ -34,7 +37,7 @@ def _dealt(parts: int):
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         zstd = zstandard.ZstdCompressor()
-        for block in numbered(_words)(batches):
+        for block in numbered(_words, BLOCK_CHARS)(batches):
             words = block.pop("words")[0]
             part_of = np.array([zlib.crc32(w.encode()) % parts for w in words], np.int64)
             lists = [[] for _ in range(parts)]
@@ -108,7 +111,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     shared = share_vocabulary(spark, vocabulary)
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = loaded(shared).tokens()
+        tokens = {i: token for token, i in read_ranks(shared.value).items()}
         for batch in batches:
             texts = [b"".join(map(tokens.__getitem__, i.tolist())) if i is not None else b"" for i in batch.ids]
             yield batch.assign(decoded=texts)

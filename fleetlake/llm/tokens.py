@@ -75,10 +75,6 @@ class ByteBpe:
         """Ids of one word, or of any text, as little-endian uint32 bytes."""
         return np.array(self._bpe.encode_ordinary(word), "<u4").tobytes()
 
-    def tokens(self) -> dict[int, bytes]:
-        """The bytes of every token by id."""
-        return {i: token for token, i in self.ranks.items()}
-
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian uint32 bytes."""
         if not text:

@@ -36,7 +36,7 @@ class _Numbers(dict):
         return n
 
 
-def numbered(cut: Callable[[str], list]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def numbered(cut: Callable[[str], list], block_chars: int = BLOCK_CHARS) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Rows of doc_id and text become blocks; ``cut`` gives a text's words in order."""
 
     def block(ids: list, parts: list, numbers: _Numbers) -> pd.DataFrame:
@@ -51,7 +51,7 @@ def numbered(cut: Callable[[str], list]) -> Callable[[Iterator[pd.DataFrame]], I
                 ids.append(doc_id)
                 parts.append(np.array([numbers[w] for w in cut(text)] if text else [], np.int32))
                 chars += len(text or "")
-                if chars >= BLOCK_CHARS:
+                if chars >= block_chars:
                     yield block(ids, parts, numbers)
                     ids, parts, numbers, chars = [], [], _Numbers(), 0
         if ids:
