@@ -6,6 +6,8 @@ instant by a fixed offset before formatting.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,8 @@ def as_timestamp(value) -> Column:
 
 def minus_seconds(ts: Column, seconds) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) - F.lit(int(round(float(seconds) * 1_000_000))))
+
+
+def parse_instant(value) -> dt.datetime:
+    """An instant given as a datetime or as ``'YYYY-MM-DD HH:MM:SS'`` text."""
+    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import config
-from fleetlake.functions.timefmt import as_timestamp, minus_seconds
+from fleetlake.functions.timefmt import as_timestamp, parse_instant
 from fleetlake.operators import ingest
 from fleetlake.session import configure, fresh_dir
 from fleetlake.sources.tables import read_table, table_path
@@ -51,8 +53,11 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return int(summary.getLength()), int(summary.getFileCount()), int(newest)
 
 
-def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All accepted messages, parsed once and stored by event date under the work folder.
+def accepted_messages(spark: SparkSession, tables_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """Accepted messages, parsed once and stored by event date under the work folder.
+
+    With ``since`` only messages that can hold readings from then on are parsed
+    and stored, so a report over a short window costs as much as its window.
 
     The first call in a session parses the landed messages and writes them as
     Parquet (the lineage ends there, so a lost executor never forces a
@@ -65,11 +70,11 @@ def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetlake.sources import sinks
 
     source = table_path(tables_dir, "messages")
-    key = (spark.sparkContext.applicationId, source, _fingerprint(spark, source))
+    key = (spark.sparkContext.applicationId, source, _fingerprint(spark, source), since)
     path = _STORED.get(key)
     if path is None or not sinks.exists(spark, path):
         path = fresh_dir(spark, "accepted")
-        typed = ingest.to_accepted(parsed_messages(spark, tables_dir)).drop("payload")
+        typed = ingest.to_accepted(parsed_messages(spark, tables_dir, since)).drop("payload")
         sinks.write_new(typed, path, "event_date")
         _STORED[key] = path
     return spark.read.parquet(path)
@@ -78,13 +83,13 @@ def accepted_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 READING_FIELDS = [c for c in ingest.READING_COLUMNS if c != "payload"]
 
 
-def readings(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+def readings(spark: SparkSession, tables_dir: str, since: dt.datetime | None = None) -> DataFrame:
     """Readings of every accepted sensor-topic message (all reading columns but ``payload``).
 
-    ``since`` keeps readings with ``event_time >= since`` and prunes the
-    stored date partitions before it.
+    ``since`` keeps readings with ``event_time >= since``; messages that arrived
+    too early for that are never parsed.
     """
-    rows = accepted_messages(spark, tables_dir).filter(F.col("topic") != F.lit(config.STATUS_TOPIC))
+    rows = accepted_messages(spark, tables_dir, since).filter(F.col("topic") != F.lit(config.STATUS_TOPIC))
     if since is not None:
         start = as_timestamp(since)
         rows = rows.filter((F.col("event_date") >= F.to_date(start)) & (F.col("event_time") >= start))
@@ -92,7 +97,7 @@ def readings(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
 
 
 def readings_since_hours(spark: SparkSession, tables_dir: str, as_of, hours: float) -> DataFrame:
-    return readings(spark, tables_dir, since=minus_seconds(as_timestamp(as_of), hours * 3600))
+    return readings(spark, tables_dir, since=parse_instant(as_of) - dt.timedelta(hours=hours))
 
 
 def heartbeats(spark: SparkSession, tables_dir: str) -> DataFrame:

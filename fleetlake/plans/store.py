@@ -15,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from fleetlake import config
 from fleetlake.functions import numeric as N
-from fleetlake.functions.timefmt import as_timestamp, floor_to, local_label, minus_seconds
+from fleetlake.functions.timefmt import as_timestamp, floor_to, local_label, minus_seconds, parse_instant
 from fleetlake.operators import hosts as host_ops
 from fleetlake.operators import ingest, rollup, series
 from fleetlake.operators.sequence import running_count, time_chunk
 from fleetlake.plans import inputs
-from fleetlake.plans.maintenance import parse_instant, years_back
+from fleetlake.plans.maintenance import years_back
 from fleetlake.session import configure, fresh_dir
 from fleetlake.sources.dated import DatedTable
 from fleetlake.sources.tables import SCHEMAS, read_table

@@ -4,8 +4,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlake.plans import reports, store
+from fleetlake.plans import inputs, maintenance, reports, store
 from tests import brute
 
 UTC = dt.timezone.utc
@@ -113,8 +114,6 @@ def test_gaps_and_reboots_match(spark, tables):
 
 
 def test_spool_and_union(spark, tables):
-    from fleetlake.plans import maintenance
-
     expected = brute.spool(tables)
     got = {(r.file, r.line_no): r.asDict() for r in maintenance.ingest_spool_job(spark, tables).collect()}
     assert set(got) == set(expected)
@@ -159,8 +158,6 @@ def test_snapshot_health_and_activity(spark, tables):
 
 
 def test_decode_frames_matches(spark, tables):
-    from fleetlake.plans import maintenance
-
     expected = brute.decode_frames(tables)
     got = {(r.device, r.sample_id): r.asDict() for r in maintenance.decode_frames_job(spark, tables).collect()}
     assert set(got) == set(expected)
@@ -177,8 +174,6 @@ def test_retention_and_minute_tier_jobs(spark, tables):
     import pyarrow.parquet as pq
 
     from fleetlake.operators import rollup
-    from fleetlake.plans import maintenance
-
     rows, _ = brute.readings(tables)
     cutoff = dt.datetime(2026, 3, 1, tzinfo=UTC)
     kept = {r.ingest_seq for r in store.apply_retention_readings(spark, tables).collect()}
@@ -304,3 +299,28 @@ def test_host_series(spark, tables):
             keep[(dev, label)] = (v, first)
     got = {(r.device, r.label): (r.value, _utc(r.first_ts)) for r in reports.host_series(spark, tables).collect()}
     assert got == keep
+
+
+def test_short_windows_parse_only_their_messages(spark, tables):
+    since = dt.datetime(2026, 3, 8)
+    window = inputs.readings(spark, tables, since=since)
+    every = inputs.readings(spark, tables).filter(F.col("event_time") >= F.lit("2026-03-08 00:00:00").cast("timestamp"))
+    assert sorted(r.ingest_seq for r in window.select("ingest_seq").collect()) == sorted(r.ingest_seq for r in every.select("ingest_seq").collect())
+    assert inputs.accepted_messages(spark, tables, since).count() < inputs.accepted_messages(spark, tables).count()
+    plan = inputs.parsed_messages(spark, tables, since)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(received_at" in plan
+
+
+def test_refresh_replaces_only_the_last_minutes(spark, tables):
+    as_of, start, end = "2026-03-08 12:00:30", dt.datetime(2026, 3, 7, 12), dt.datetime(2026, 3, 8, 12)
+    got = {(r.device, _utc(r.minute)): (r.temperature, r.n) for r in maintenance.refresh_minute_tier_job(spark, tables, as_of, lookback_minutes=1440).collect()}
+    rolled = {(r.device, _utc(r.minute)): (r.temperature, r.n) for r in reports.rollup_minutes(spark, tables, as_of).collect()}
+    stored = {(r.device, _utc(r.minute)): (r.temperature, r.n) for r in inputs.read_table(spark, tables, "minute_history").collect()}
+    fresh = {k: v for k, v in rolled.items() if start <= k[1].replace(tzinfo=None) < end}
+    assert fresh and got == stored | fresh
+
+
+def test_presence_and_gaps_shuffle_at_most_three_times(spark, tables):
+    for report in (reports.presence_intervals, reports.detect_gaps):
+        plan = report(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        assert 1 <= plan.count("Exchange hashpartitioning") <= 3

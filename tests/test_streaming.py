@@ -9,8 +9,10 @@ from fleetlake.operators import ingest
 from fleetlake.operators import latest as L
 from fleetlake.operators import status as S
 from fleetlake.session import fresh_dir
+from fleetlake.streaming.dedupe import stream_dedupe
 from fleetlake.streaming.ingest import stream_ingest
 from fleetlake.streaming.latest import stream_latest
+from fleetlake.streaming.minutes import stream_minutes
 from fleetlake.streaming.presence import stream_presence
 from tests.helpers import messages
 
@@ -105,3 +107,33 @@ def test_stream_status_times_out_silent_devices(spark):
         assert (back.ip, back.rssi) == ("192.0.2.7", -40.0)
     finally:
         q.stop()
+
+
+def _sent(seq, received, sampled=None, **payload):
+    """A sensor message received and sampled so many seconds after T."""
+    stamp = {} if sampled is None else {"ts": T.timestamp() + sampled}
+    return (seq, "fleet/sensors", json.dumps(payload | stamp), T + dt.timedelta(seconds=received))
+
+
+def test_stream_minutes_takes_late_readings_for_fifteen_minutes(spark):
+    landing, table, ckpt = fresh_dir(spark, "landing"), fresh_dir(spark, "m"), fresh_dir(spark, "c")
+    _land(spark, landing, [_sent(1, 0, device="a", lux=10.0), _sent(2, 1200, device="a", lux=5.0)], "a")
+    stream_minutes(spark, landing + "/*", table, ckpt, trigger=None, wait=True)
+    late = [_sent(3, 1260, 1190, device="a", lux=7.0), _sent(4, 1260, 10, device="a", lux=90.0), _sent(5, 1260, 1205, device="a", lux=15.0)]
+    _land(spark, landing, late, "b")
+    stream_minutes(spark, landing + "/*", table, ckpt, trigger=None, wait=True)
+    got = sorted((r.minute.replace(tzinfo=None), r.lux, r.n) for r in spark.read.parquet(table).collect())
+    start = T.replace(tzinfo=None)
+    # The reading twenty minutes late no longer counts; the batch repair adds it to the stored tier.
+    assert got == [(start, 10.0, 1), (start + dt.timedelta(minutes=19), 7.0, 1), (start + dt.timedelta(minutes=20), 10.0, 2)]
+
+
+def test_stream_dedupe_drops_replays_and_keeps_the_oldest_valid_readings(spark):
+    landing, out, ckpt = fresh_dir(spark, "landing"), fresh_dir(spark, "d"), fresh_dir(spark, "c")
+    _land(spark, landing, [_sent(1, 0, 0, device="a", counter=1), _sent(2, 0, 540, device="fast", counter=1)], "a")
+    stream_dedupe(spark, landing + "/*", out, ckpt)
+    oldest = 60 - 8 * 86400
+    _land(spark, landing, [_sent(3, 60, 0, device="a", counter=1), _sent(4, 1, oldest, device="b", counter=1),
+                           _sent(5, 60, device="a", counter=1), _sent(6, 60, device="a", counter=1)], "b")
+    stream_dedupe(spark, landing + "/*", out, ckpt)
+    assert sorted(r.ingest_seq for r in spark.read.parquet(out).collect()) == [1, 2, 4, 5, 6]
