@@ -28,12 +28,23 @@ class Rule:
     least: int = 1
 
 
+#: What may stand between a private key's lines: white space, escaped line ends, and the marks of quotes and comments.
+_BETWEEN = r"""(?:\\[nrt]|[\s!-,./:-@\[-`{|}~])*+"""
+#: A private key with all up to its END line.  Without one, its headers, its lines and a shorter last line.
+#: No repeated group gives back what it took, so long texts need no deep recursion.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info):\s*+[A-Za-z0-9,-]++)*+(?:{_BETWEEN}[A-Za-z0-9+/]{{16,}}+=*+)*+"
+    r"""(?:(?:\\[nr]|[\s>])++[A-Za-z0-9+/]++(?:=++|(?![^"'\\<\r\n])))?+)"""
+)
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
     Rule("hosting", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
 )
 
 #: An expression's literal part may stand for so many strings before it is closed.
