@@ -160,7 +160,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     split = index.join(sizes, ["table", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     visits = groups.mapInPandas(sent, where).join(sizes, ["table", "cell"]).withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
     columns = [F.xxhash64("table", "cell", "part").alias("place"), "vec_id", "vector"]
-    both = split.select(*columns, F.lit(0).alias("asks")).union(visits.select(*columns, F.lit(1).alias("asks")))
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, ids, found = None, np.zeros(0, np.int64), []
@@ -186,9 +185,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         if best:
             yield _leading(best, k + 1)
 
-    met = both.repartition("place").sortWithinPartitions("place", "asks").mapInPandas(searched, "group_id long, vec_id long, score double")
     by_score = [F.desc("score"), F.col("vec_id")]
-    top = met.distinct().withColumn("turn", F.row_number().over(Window.partitionBy("group_id").orderBy(*by_score))).where(F.col("turn") <= k + 1)
+
+    def found_in(cells: DataFrame, visits: DataFrame) -> DataFrame:
+        both = cells.select(*columns, F.lit(0).alias("asks")).union(visits.select(*columns, F.lit(1).alias("asks")))
+        met = both.repartition("place").sortWithinPartitions("place", "asks").mapInPandas(searched, "group_id long, vec_id long, score double")
+        return met.distinct().withColumn("turn", F.row_number().over(Window.partitionBy("group_id").orderBy(*by_score))).where(F.col("turn") <= k + 1)
+
+    top = stored(found_in(split, visits), "found")
+    # Queries that met too few vectors visit every cell of one table.
+    enough = top.groupBy("group_id").count().where(F.col("count") >= min(k + 1, shape[0]))
+    short = groups.join(enough, groups["vec_id"] == enough["group_id"], "left_anti")
+    if not short.isEmpty():
+        every_cell = short.crossJoin(sizes.where("table = 0")).withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+        whole = found_in(split.where("table = 0"), every_cell)
+        top = top.join(short.select(F.col("vec_id").alias("group_id")), "group_id", "left_anti").unionByName(whole)
     named = groups.select(F.col("vec_id").alias("group_id"), "vector")
     members = asked.select(F.col("vec_id").alias("query_id"), "vector").join(named, "vector").select("query_id", "group_id")
     ranked = members.join(top, "group_id").where("query_id <> vec_id")
