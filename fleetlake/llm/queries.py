@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from fleetlake.llm import bpe, langid, line_dedup, lm_score, neighbours, packing, repeats, search, secret_scan, simhash
+from fleetlake.llm import bpe, langid, line_dedup, lm_score, neighbours, packing, repeats, search, secret_scan, simhash, token_files
 from fleetlake.llm.scratch import id_remainder
+from fleetlake.session import fresh_dir
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,3 +123,16 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How probable each document is for a language model; a seventh of the documents is held out."""
     scores = lm_score.score(_documents(spark, tables), _vocabulary("byte_bpe_50k.json"), _teaches)
     return scores.select("doc_id", (id_remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+@F.pandas_udf(LongType())
+def _ids_crc32(tokens: pd.Series) -> pd.Series:
+    return tokens.map(lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))
+
+
+def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document's ids stand in files of the whole corpus, and a checksum of them, as read back."""
+    path = fresh_dir(spark, "token-files")
+    token_files.write(_documents(spark, tables), _vocabulary("byte_bpe_50k.json"), path)
+    rows = token_files.read(spark, path).select("doc_id", "n_tokens", _ids_crc32("tokens").alias("ids_crc32"))
+    return token_files.with_starts(rows).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -86,3 +86,27 @@ def repeated_bytes(texts: dict, length=100) -> dict:
         spans = len(re.findall(rb"\x01+", bytes(gone)))
         out[i] = (len(data), sum(gone), spans, sha(bytes(b for b, g in zip(data, gone) if not g)))
     return out
+
+
+def hard_negatives(rows: dict, anchors, positives=5, negatives=5, lowest=80) -> set:
+    """``rows`` maps vec_id to label and whole-number vector."""
+    out = set()
+    for a in anchors:
+        score = {i: sum(x * y for x, y in zip(rows[a][1], v)) for i, (_, v) in rows.items() if i != a}
+        order = sorted(score, key=lambda i: (-score[i], i))
+        for p in [i for i in order if rows[i][0] == rows[a][0]][:positives]:
+            hard = [i for i in order if rows[i][0] != rows[a][0] and lowest * score[p] <= 100 * score[i] <= 100 * score[p]]
+            out |= {(a, p, n, i, score[p], score[i]) for n, i in enumerate(hard[:negatives], 1)}
+    return out
+
+
+def periodic_runs(words: list, shortest=6, times=4) -> list:
+    """(start, length, period) of every run, by start and period."""
+    out = []
+    for p in range(1, len(words) // times + 1):
+        same = "".join("10"[a != b] for a, b in zip(words, words[p:]))
+        for m in re.finditer("1+", same):
+            run = words[m.start() : m.end() + p]
+            if len(run) >= max(shortest, times * p) and not any(run[:-q] == run[q:] for q in range(1, p)):
+                out.append((m.start(), len(run), p))
+    return sorted(out, key=lambda r: (r[0], r[2]))
