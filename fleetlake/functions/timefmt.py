@@ -45,3 +45,11 @@ def minus_seconds(ts: Column, seconds) -> Column:
 def parse_instant(value) -> dt.datetime:
     """An instant given as a datetime or as ``'YYYY-MM-DD HH:MM:SS'`` text."""
     return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+
+
+def years_back(t: dt.datetime, years: int) -> dt.datetime:
+    """The same calendar day ``years`` earlier; 29 February becomes 28 February."""
+    try:
+        return t.replace(year=t.year - years)
+    except ValueError:
+        return t.replace(year=t.year - years, day=28)

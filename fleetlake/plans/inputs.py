@@ -41,7 +41,8 @@ def parsed_messages(spark: SparkSession, tables_dir: str, since=None) -> DataFra
     return ingest.parse_messages(spread_small_scan(messages))
 
 
-_STORED: dict[tuple, str] = {}
+#: Folders of accepted messages by table and lower bound in event time.
+_STORED: dict[tuple, dict[dt.datetime | None, str]] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -57,7 +58,8 @@ def accepted_messages(spark: SparkSession, tables_dir: str, since: dt.datetime |
     """Accepted messages, parsed once and stored by event date under the work folder.
 
     With ``since`` only messages that can hold readings from then on are parsed
-    and stored, so a report over a short window costs as much as its window.
+    and stored, so a report over a short window costs as much as its window;
+    a copy stored before is used again if it covers the window.
 
     The first call in a session parses the landed messages and writes them as
     Parquet (the lineage ends there, so a lost executor never forces a
@@ -70,13 +72,13 @@ def accepted_messages(spark: SparkSession, tables_dir: str, since: dt.datetime |
     from fleetlake.sources import sinks
 
     source = table_path(tables_dir, "messages")
-    key = (spark.sparkContext.applicationId, source, _fingerprint(spark, source), since)
-    path = _STORED.get(key)
-    if path is None or not sinks.exists(spark, path):
-        path = fresh_dir(spark, "accepted")
-        typed = ingest.to_accepted(parsed_messages(spark, tables_dir, since)).drop("payload")
-        sinks.write_new(typed, path, "event_date")
-        _STORED[key] = path
+    copies = _STORED.setdefault((spark.sparkContext.applicationId, source, _fingerprint(spark, source)), {})
+    for start, path in copies.items():
+        if (start is None or (since is not None and start <= since)) and sinks.exists(spark, path):
+            return spark.read.parquet(path)
+    path = fresh_dir(spark, "accepted")
+    typed = ingest.to_accepted(parsed_messages(spark, tables_dir, since)).drop("payload")
+    copies[since] = sinks.write_new(typed, path, "event_date")
     return spark.read.parquet(path)
 
 

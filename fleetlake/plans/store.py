@@ -8,6 +8,8 @@ picks up where the last one, in whatever process, left off.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,168 +17,218 @@ from pyspark.sql.types import StructType
 
 from fleetlake import config
 from fleetlake.functions import numeric as N
-from fleetlake.functions.timefmt import as_timestamp, floor_to, local_label, minus_seconds, parse_instant
+from fleetlake.functions.timefmt import as_timestamp, floor_to, local_label, minus_seconds, parse_instant, years_back
 from fleetlake.operators import hosts as host_ops
 from fleetlake.operators import ingest, rollup, series
 from fleetlake.operators.sequence import running_count, time_chunk
 from fleetlake.plans import inputs
-from fleetlake.plans.maintenance import years_back
 from fleetlake.session import configure, fresh_dir
-from fleetlake.sources.dated import DatedTable
+from fleetlake.sources import sinks
+from fleetlake.sources.catalog import DateTable
 from fleetlake.sources.tables import SCHEMAS, read_table
 
 #: ``arrival`` orders the readings of a device by when they arrived, and never changes: live
-#: readings before spooled ones of the same moment, lines of a file by number.
+#: readings before spooled ones of the same moment, lines of a file by number.  ``loaded`` names
+#: the load that added a row.
 READINGS = (
     "source string, arrival struct<at: timestamp, spooled: int, ingest_seq: bigint, file: string, line_no: bigint>, "
     "ingest_seq bigint, file string, line_no bigint, topic string, event_time timestamp, device string, "
     "sensor_type string, ip string, " + ", ".join(f"{m} double" for m in config.MEASURES) + ", disk_free_mb bigint, "
-    "payload string, received_at timestamp, ts double, lag_s double, is_backfill boolean, reason string, head binary"
+    "disk_total_mb bigint, payload string, received_at timestamp, ts double, lag_s double, is_backfill boolean, "
+    "reason string, head binary, loaded string"
 )
+#: Stands for every date in the list of dates whose minutes are out of date.
+ALL = "all"
+#: Files may land out of order: arrivals this long before the newest stored one are looked at again.
+OVERLAP = dt.timedelta(hours=1)
 
 
-def readings_table(spark: SparkSession, store: str) -> DatedTable:
-    return DatedTable(configure(spark), f"{store}/readings", READINGS)
+class Store:
+    """The tables under ``folder``: ``<name>_readings`` and ``<name>_minutes`` in the session's catalog.
 
+    The readings table holds rejected messages too, as rows of another kind in folders of
+    their own.  One job at a time may change a store.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        self.spark, self.folder = configure(spark), folder.rstrip("/")
+        name = name or f"store_{zlib.crc32(self.folder.encode()):08x}"
+        self.readings = DateTable(spark, f"{name}_readings", f"{self.folder}/readings", READINGS, kind="reading")
+        self.minutes = DateTable(spark, f"{name}_minutes", f"{self.folder}/minutes", SCHEMAS["minute_history"])
+        if self.readings.restored:
+            # A run that broke off may have added readings to any date.
+            self.readings.note(pending=ALL)
+
+    def save(self) -> None:
+        self.readings.save()
+        self.minutes.save()
+
+
+def new_store(spark: SparkSession) -> Store:
+    """An empty store in a new folder of the work root."""
+    return Store(spark, fresh_dir(spark, "store"))
 
-def minutes_table(spark: SparkSession, store: str) -> DatedTable:
-    return DatedTable(configure(spark), f"{store}/minutes", SCHEMAS["minute_history"])
 
+def as_stored(rows: DataFrame, source: str) -> DataFrame:
+    """``rows`` with every column of the readings table; those they lack are null.
 
-def _as_stored(rows: DataFrame, source: str) -> DataFrame:
-    """``rows`` with every column of the readings table; those they lack are null."""
-    for name in ("ingest_seq", "file", "line_no"):
+    Rows with a ``reason`` are rejects, kept by the date they arrived.
+    """
+    for name, kind in (("ingest_seq", "bigint"), ("file", "string"), ("line_no", "bigint"), ("reason", "string")):
         if name not in rows.columns:
-            rows = rows.withColumn(name, F.lit(None).cast("string" if name == "file" else "bigint"))
+            rows = rows.withColumn(name, F.lit(None).cast(kind))
     spooled = F.lit(int(source == "spool"))
     rows = rows.withColumn("source", F.lit(source)).withColumn(
         "arrival", F.struct(F.col("received_at").alias("at"), spooled.alias("spooled"), "ingest_seq", "file", "line_no")
     )
-    fields = StructType.fromDDL(READINGS)
     return rows.select(
-        *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields],
-        "event_date",
+        *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(READINGS)],
+        F.when(F.col("reason").isNull(), "reading").otherwise("reject").alias("kind"),
+        F.when(F.col("reason").isNull(), F.col("event_date")).otherwise(F.to_date("received_at")).alias("event_date"),
     )
 
 
-def _arrived(rows: DataFrame, column: str, since: str | None, until: dt.datetime) -> DataFrame:
-    rows = rows.filter(F.col(column) < as_timestamp(until))
-    return rows.filter(F.col(column) >= as_timestamp(since)) if since else rows
+def _unseen(store: Store, landed: DataFrame, source: str, keys) -> DataFrame:
+    """Landed rows that no earlier load stored, also not one that broke off."""
+    if not store.readings.dates():
+        return landed
+    stored = store.spark.table(store.readings.name).where(F.col("source") == source)
+    newest = store.readings.facts().get(f"{source}_newest")
+    if newest:
+        since = F.col("received_at") >= as_timestamp(parse_instant(newest) - OVERLAP)
+        landed, stored = landed.where(since), stored.where(since)
+    return landed.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def _load(table: DatedTable, source: str, until: dt.datetime, rows_since) -> int:
-    """Append what arrived before ``until`` and after the last load of this source."""
-    since = table.facts().get(f"{source}_until")
-    if since and parse_instant(since) >= until:
+def _load(store: Store, landed: DataFrame, source: str, keys, typed) -> int:
+    """Append what has landed and isn't stored yet; returns the number of readings added."""
+    newest = landed.agg(F.max("received_at").cast("string")).first()[0]
+    if newest is None:
         return 0
-    return table.append(_as_stored(rows_since(since), source), **{f"{source}_until": str(until)})
-
+    table, facts = store.readings, store.readings.facts()
+    rows = as_stored(typed(_unseen(store, landed, source, keys)), source)
+    if facts.get(f"{source}_newest") and facts.get("expired_before"):
+        # Rows of an earlier load that have expired since aren't stored, but aren't new either.
+        seen = F.col("received_at") <= as_timestamp(facts[f"{source}_newest"])
+        rows = rows.where(~(seen & (F.col("event_time") < as_timestamp(facts["expired_before"]))))
+    table.note(pending=ALL)
+    added = table.add(rows)
+    # Dates that gained readings wait for their minutes to be rolled up again.
+    waiting = facts.get("pending", "")
+    pending = ALL if waiting == ALL else ",".join(sorted({*filter(None, waiting.split(",")), *added}))
+    table.note(pending=pending, **{f"{source}_newest": max(newest, facts.get(f"{source}_newest", ""))})
+    return sum(added.values())
 
-def _readings_and_rejects(parsed: DataFrame, keys) -> DataFrame:
-    """Readings with their date, and rejects without one: both come from one parse and one write."""
-    typed = ingest.classified(parsed, keys=keys)
-    rows = typed.filter(F.col("reason").isNotNull() | (F.col("topic") != config.STATUS_TOPIC))
-    return rows.withColumn("event_date", F.when(F.col("reason").isNull(), F.col("event_date")))
 
+def _typed(keys):
+    """Readings and rejects of messages, from one parse."""
 
-def add_live(spark: SparkSession, tables_dir: str, store: str, until) -> int:
-    """Add the readings of messages landed since the last run; returns their number."""
-    until = parse_instant(until)
+    def rows(landed: DataFrame) -> DataFrame:
+        typed = ingest.classified(ingest.parse_messages(landed), keys=keys)
+        return typed.where(F.col("reason").isNotNull() | (F.col("topic") != config.STATUS_TOPIC))
 
-    def rows(since):
-        landed = _arrived(read_table(spark, tables_dir, "messages"), "received_at", since, until)
-        return _readings_and_rejects(ingest.parse_messages(inputs.spread_small_scan(landed)), ("ingest_seq",))
+    return rows
 
-    return _load(readings_table(spark, store), "live", until, rows)
 
+def add_live(store: Store, tables_dir: str, until=None) -> int:
+    """Add the readings of all messages that have landed, or of those that arrived before ``until``."""
+    landed = inputs.spread_small_scan(read_table(store.spark, tables_dir, "messages"))
+    if until is not None:
+        landed = landed.where(F.col("received_at") < as_timestamp(until))
+    return _load(store, landed, "live", ("ingest_seq",), _typed(("ingest_seq",)))
 
-def add_spool(spark: SparkSession, tables_dir: str, store: str, until) -> int:
-    """Add the readings of spool files uploaded since the last run."""
-    until = parse_instant(until)
 
-    def rows(since):
-        lines = _arrived(inputs.spool_messages(spark, tables_dir), "received_at", since, until)
-        return _readings_and_rejects(ingest.parse_messages(lines), ("file", "line_no"))
+def add_spool(store: Store, tables_dir: str) -> int:
+    """Add the readings of all spool files that have landed."""
+    keys = ("file", "line_no")
+    return _load(store, inputs.spool_messages(store.spark, tables_dir), "spool", keys, _typed(keys))
 
-    return _load(readings_table(spark, store), "spool", until, rows)
 
-
-def add_hosts(spark: SparkSession, tables_dir: str, store: str, until) -> int:
+def add_hosts(store: Store, tables_dir: str) -> int:
     """Add host readings; usage needs a host's previous sample, so earlier samples are read as well."""
-    until = parse_instant(until)
-
-    def rows(since):
-        metrics = host_ops.host_metrics(read_table(spark, tables_dir, "host_samples"))
-        return host_ops.as_readings(_arrived(metrics, "sampled_at", since, until))
+    metrics = host_ops.as_readings(host_ops.host_metrics(read_table(store.spark, tables_dir, "host_samples")))
+    return _load(store, metrics, "host", ("device", "received_at"), lambda rows: rows)
 
-    return _load(readings_table(spark, store), "host", until, rows)
 
-
-def quarantine(spark: SparkSession, store: str) -> DataFrame:
+def quarantine(store: Store) -> DataFrame:
     """Rejected messages and spool lines with the reason and their first 80 bytes."""
-    return readings_table(spark, store).undated().select(
-        "source", "ingest_seq", "file", "line_no", "topic", "received_at", "reason", "head"
-    )
+    rejects = store.spark.table(store.readings.name).where("kind = 'reject'")
+    return rejects.select("source", "ingest_seq", "file", "line_no", "topic", "received_at", "reason", "head")
 
 
-def import_minutes(minutes: DatedTable, rows: DataFrame) -> None:
+def import_minutes(store: Store, rows: DataFrame) -> None:
     """Fill an empty minute tier with rows stored elsewhere; a filled one stays as it is."""
-    if not minutes.facts().get("imported"):
-        minutes.append(rollup.with_event_date(rows.select(*rollup.MINUTE_COLUMNS)), imported=True)
+    if not store.minutes.facts().get("imported"):
+        store.minutes.replace(rollup.with_event_date(rows.select(*rollup.MINUTE_COLUMNS)), [])
+        store.minutes.note(imported=True)
+
 
+def upsert_minutes(store: Store, fresh: DataFrame, settled_before=None) -> list[str]:
+    """Merge ``fresh`` minutes into the stored tier, rewriting only the dates they touch; returns these.
+
+    A fresh row replaces the stored one of its device and minute, but before
+    ``settled_before`` it only fills a gap.  Running it again changes nothing.
+    """
+    # Written once: the dates and the rows come from it, and so does a repeated task.
+    path = sinks.write_new(rollup.with_event_date(fresh), fresh_dir(store.spark, "fresh-minutes"))
+    fresh = store.spark.read.schema(f"{SCHEMAS['minute_history']}, event_date date").parquet(path)
+    dates = sorted(str(r[0]) for r in fresh.select("event_date").distinct().collect())
+    if dates:
+        stored = store.minutes.read().where(F.col("event_date").cast("string").isin(dates))
+        store.minutes.replace(rollup.with_event_date(rollup.merge_minutes(stored, fresh, settled_before)), dates)
+    return dates
 
-def refresh_minutes(readings: DatedTable, minutes: DatedTable, as_of) -> None:
+
+def refresh_minutes(store: Store, as_of) -> None:
     """Roll up again the dates that gained readings, and merge them into the minute tier.
 
     A minute from before the last expiry may have lost readings, so there the
     stored row stays if there is one.
     """
-    as_of = parse_instant(as_of)
-    facts = readings.facts()
-    dates = facts.get("pending", [])
+    as_of, facts = parse_instant(as_of), store.readings.facts()
+    waiting = facts.get("pending", "")
+    dates = store.readings.dates() if waiting == ALL else [d for d in waiting.split(",") if d]
     if not dates:
         return
-    fresh = rollup.rollup_minutes(readings.read(dates), as_of)
-    merged = rollup.merge_minutes(minutes.read(dates), fresh, facts.get("expired_before"))
-    minutes.replace(rollup.with_event_date(merged), dates)
+    readings = store.readings.read().where(F.col("event_date").cast("string").isin(dates))
+    upsert_minutes(store, rollup.rollup_minutes(readings, as_of), facts.get("expired_before"))
     # Minutes that aren't over yet keep their date waiting.
-    ahead = [d for d in dates if d >= as_of.date().isoformat()]
-    if ahead != dates:
-        readings.note(pending=ahead)
+    store.readings.note(pending=",".join(d for d in dates if d >= as_of.date().isoformat()))
 
 
-def expire(readings: DatedTable, minutes: DatedTable, as_of, keep_days: int = config.READINGS_KEEP_DAYS,
-           keep_years: int = config.MINUTES_KEEP_YEARS) -> tuple[int, int]:
+def expire(store: Store, as_of, keep_days: int = config.READINGS_KEEP_DAYS, keep_years: int = config.MINUTES_KEEP_YEARS) -> tuple[int, int]:
     """Expire both tiers; returns the numbers of deleted readings and minutes."""
     as_of = parse_instant(as_of)
     cutoff = as_of - dt.timedelta(days=keep_days)
-    last = readings.facts().get("expired_before")
+    last = store.readings.facts().get("expired_before")
     if not last or parse_instant(last) < cutoff:
-        readings.note(expired_before=str(cutoff))
+        store.readings.note(expired_before=cutoff)
     return (
-        readings.expire("event_time", cutoff, keep_equal=True),
-        minutes.expire("minute", years_back(as_of, keep_years), keep_equal=False),
+        store.readings.expire("event_time", cutoff, keep_equal=True),
+        store.minutes.expire("minute", years_back(as_of, keep_years), keep_equal=False),
     )
 
 
-def run_nightly(spark: SparkSession, tables_dir: str, store: str, as_of=config.REPORT_AS_OF) -> dict[str, int]:
+def run_nightly(spark: SparkSession, tables_dir: str, folder: str, as_of=config.REPORT_AS_OF, name: str | None = None) -> dict[str, int]:
     """Load every source, bring the minute tier up to date and expire both tiers.
 
-    A run that failed, or ran already, can be run again from any process: each
-    step starts from what the store says was done.  Returns what changed, and
-    keeps it with the readings table as ``last_run``.
+    Everything that has landed is loaded; ``as_of`` says which minutes are over and which
+    rows are too old.  A run that failed, or ran already, can be run again from any process:
+    each step starts from what the store holds.  Returns what changed, and keeps it with the
+    readings table as ``last_run``.
     """
-    readings, minutes = readings_table(spark, store), minutes_table(spark, store)
+    store = Store(spark, folder, name)
     added = {
-        "added_live": add_live(spark, tables_dir, store, as_of),
-        "added_spool": add_spool(spark, tables_dir, store, as_of),
-        "added_host": add_hosts(spark, tables_dir, store, as_of),
+        "added_live": add_live(store, tables_dir),
+        "added_spool": add_spool(store, tables_dir),
+        "added_host": add_hosts(store, tables_dir),
     }
-    import_minutes(minutes, stored_minutes(spark, tables_dir))
-    refresh_minutes(readings, minutes, as_of)
-    deleted_readings, deleted_minutes = expire(readings, minutes, as_of)
+    import_minutes(store, stored_minutes(spark, tables_dir))
+    refresh_minutes(store, as_of)
+    deleted_readings, deleted_minutes = expire(store, as_of)
     report = added | {"deleted_readings": deleted_readings, "deleted_minutes": deleted_minutes}
-    readings.note(last_run=report | {"as_of": str(as_of)})
+    store.readings.note(last_run=json.dumps(report | {"as_of": str(as_of)}))
+    store.save()
     return report
 
 
@@ -191,9 +243,9 @@ def stored_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nightly_maintenance(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF) -> DataFrame:
     """The minute tier after a first nightly run over the landed tables."""
-    store = fresh_dir(spark, "store")
-    run_nightly(spark, tables_dir, store, as_of)
-    return minutes_table(spark, store).read().select(*rollup.MINUTE_COLUMNS)
+    folder = fresh_dir(spark, "store")
+    run_nightly(spark, tables_dir, folder, as_of)
+    return Store(spark, folder).minutes.read().select(*rollup.MINUTE_COLUMNS)
 
 
 # --- retention as a daily job -------------------------------------------------------------
@@ -201,14 +253,13 @@ def nightly_maintenance(spark: SparkSession, tables_dir: str, as_of=config.REPOR
 
 def retention_runs(spark: SparkSession, tables_dir: str, first_run="2026-03-02 00:00:00", runs: int = 16) -> DataFrame:
     """Daily runs that add new readings and expire old rows, with what each added, deleted and kept."""
-    store, log = fresh_dir(spark, "store"), []
-    import_minutes(minutes_table(spark, store), read_table(spark, tables_dir, "minute_history"))
+    store, log = new_store(spark), []
+    import_minutes(store, read_table(spark, tables_dir, "minute_history"))
     for day in range(runs):
         run_at = parse_instant(first_run) + dt.timedelta(days=day)
-        readings, minutes = readings_table(spark, store), minutes_table(spark, store)
-        added = add_live(spark, tables_dir, store, run_at)
-        gone_readings, gone_minutes = expire(readings, minutes, run_at)
-        log.append((str(run_at), added, gone_readings, readings.rows(), gone_minutes, minutes.rows()))
+        added = add_live(store, tables_dir, run_at)
+        gone_readings, gone_minutes = expire(store, run_at)
+        log.append((str(run_at), added, gone_readings, store.readings.read().count(), gone_minutes, store.minutes.read().count()))
     counts = "added_readings bigint, deleted_readings bigint, kept_readings bigint, deleted_minutes bigint, kept_minutes bigint"
     return spark.createDataFrame(log, f"run_at string, {counts}").withColumn("run_at", F.col("run_at").cast("timestamp"))
 
@@ -216,36 +267,39 @@ def retention_runs(spark: SparkSession, tables_dir: str, first_run="2026-03-02 0
 def apply_retention_readings(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF,
                              keep_days: int = config.READINGS_KEEP_DAYS) -> DataFrame:
     """Readings left after those older than ``keep_days`` expired; one exactly that old stays."""
-    store = fresh_dir(spark, "store")
-    add_live(spark, tables_dir, store, as_of)
-    readings = readings_table(spark, store)
-    readings.expire("event_time", parse_instant(as_of) - dt.timedelta(days=keep_days), keep_equal=True)
-    return readings.read().select("ingest_seq", "device", "event_time", "event_date")
+    store = new_store(spark)
+    add_live(store, tables_dir)
+    store.readings.expire("event_time", parse_instant(as_of) - dt.timedelta(days=keep_days), keep_equal=True)
+    return store.readings.read().select("ingest_seq", "device", "event_time", "event_date")
 
 
 def apply_retention_minutes(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF,
                             keep_years: int = config.MINUTES_KEEP_YEARS) -> DataFrame:
     """Stored minutes left after those of two calendar years ago and before expired."""
-    minutes = minutes_table(spark, fresh_dir(spark, "store"))
-    import_minutes(minutes, read_table(spark, tables_dir, "minute_history").dropDuplicates(["device", "minute"]))
-    minutes.expire("minute", years_back(parse_instant(as_of), keep_years), keep_equal=False)
-    return minutes.read().select("device", "minute", "temperature", "n")
+    store = stored_history(spark, tables_dir)
+    store.minutes.expire("minute", years_back(parse_instant(as_of), keep_years), keep_equal=False)
+    return store.minutes.read().select("device", "minute", "temperature", "n")
+
+
+def stored_history(spark: SparkSession, tables_dir: str) -> Store:
+    """A new store whose minute tier holds the minutes of earlier runs."""
+    store = new_store(spark)
+    import_minutes(store, read_table(spark, tables_dir, "minute_history").dropDuplicates(["device", "minute"]))
+    return store
 
 
-def compact_partitions(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF) -> DataFrame:
+def compact_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings table rewritten into few files per date, sorted by device and time."""
-    store = fresh_dir(spark, "store")
-    add_live(spark, tables_dir, store, as_of)
-    readings = readings_table(spark, store)
-    readings.compact(("device", "event_time"))
-    return readings.read().select("ingest_seq", "device", "event_time", "lux", "temperature", "event_date")
+    store = new_store(spark)
+    add_live(store, tables_dir)
+    store.readings.compact(("device", "event_time"))
+    return store.readings.read().select("ingest_seq", "device", "event_time", "lux", "temperature", "event_date")
 
 
 # --- reports over the store ---------------------------------------------------------------
 
 
-def history(spark: SparkSession, store: str, fields=config.SERIES_FIELDS, hours_list=(24, 48, 720),
-            as_of=config.REPORT_AS_OF) -> DataFrame:
+def history(store: Store, fields=config.SERIES_FIELDS, hours_list=(24, 48, 720), as_of=config.REPORT_AS_OF) -> DataFrame:
     """History requests for every device: readings up to 48 hours, the minute tier beyond.
 
     All fields of a request come from one pass over the dates inside its window.
@@ -254,13 +308,12 @@ def history(spark: SparkSession, store: str, fields=config.SERIES_FIELDS, hours_
         series.check_field(field)
     out = None
     for hours in map(series.clamp_hours, hours_list):
-        start = parse_instant(as_of) - dt.timedelta(hours=hours)
         since = minus_seconds(as_timestamp(as_of), hours * 3600)
         if hours <= series.RAW_TIER_MAX_HOURS:
-            rows = readings_table(spark, store).read_since(start).filter(F.col("event_time") >= since)
+            rows = store.readings.read().filter((F.col("event_date") >= F.to_date(since)) & (F.col("event_time") >= since))
             bucket = floor_to(F.col("event_time"), 300 if hours <= 24 else 3600)
         else:
-            rows = minutes_table(spark, store).read_since(start).filter(F.col("minute") > since)
+            rows = store.minutes.read().filter((F.col("event_date") >= F.to_date(since)) & (F.col("minute") > since))
             bucket = floor_to(F.col("minute"), 3600)
         means = rows.groupBy("device", bucket.alias("bucket")).agg(*[p for f in fields for p in N.mean_parts(F.col(f), f)])
         values = F.array(*[F.struct(F.lit(f).alias("field"), N.mean_from_parts(f, 2).alias("v")) for f in fields])
@@ -274,9 +327,9 @@ def history(spark: SparkSession, store: str, fields=config.SERIES_FIELDS, hours_
 
 def history_from_store(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF) -> DataFrame:
     """History of every outdoor field from the store that a nightly run leaves."""
-    store = fresh_dir(spark, "store")
-    run_nightly(spark, tables_dir, store, as_of)
-    return history(spark, store, as_of=as_of)
+    folder = fresh_dir(spark, "store")
+    run_nightly(spark, tables_dir, folder, as_of)
+    return history(Store(spark, folder), as_of=as_of)
 
 
 def host_health(readings: DataFrame, hosts: DataFrame, default_mb: int = 8192) -> DataFrame:
@@ -294,12 +347,12 @@ def host_health(readings: DataFrame, hosts: DataFrame, default_mb: int = 8192) -
     )
 
 
-def host_health_report(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF) -> DataFrame:
+def host_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily health of every host, live readings and counter samples together."""
-    store = fresh_dir(spark, "store")
-    add_live(spark, tables_dir, store, as_of)
-    add_hosts(spark, tables_dir, store, as_of)
-    return host_health(readings_table(spark, store).read(), read_table(spark, tables_dir, "hosts"))
+    store = new_store(spark)
+    add_live(store, tables_dir)
+    add_hosts(store, tables_dir)
+    return host_health(store.readings.read(), read_table(spark, tables_dir, "hosts"))
 
 
 def arrival_numbers(readings: DataFrame) -> DataFrame:
@@ -313,9 +366,9 @@ def arrival_numbers(readings: DataFrame) -> DataFrame:
     return numbered.select("source", "origin", "device", "received_at", "arrival_no")
 
 
-def spool_arrival_order(spark: SparkSession, tables_dir: str, as_of=config.REPORT_AS_OF) -> DataFrame:
+def spool_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival order of live and spooled readings, from the order value stored with each."""
-    store = fresh_dir(spark, "store")
-    add_live(spark, tables_dir, store, as_of)
-    add_spool(spark, tables_dir, store, as_of)
-    return arrival_numbers(readings_table(spark, store).read())
+    store = new_store(spark)
+    add_live(store, tables_dir)
+    add_spool(store, tables_dir)
+    return arrival_numbers(store.readings.read())

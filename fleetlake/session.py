@@ -16,6 +16,8 @@ _SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # A table of many dates is listed by a few tasks instead of one per date.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -73,8 +75,8 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by pandas-backed state functions).
 
-    The package is zipped once per Spark context into the work root and
-    added with ``addPyFile``, which is how executors on a cluster get it too.
+    The driver zips the package once per Spark context into its own temporary folder,
+    and ``addPyFile`` sends the archive to every executor.
     """
     import zipfile
 

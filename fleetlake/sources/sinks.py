@@ -1,6 +1,5 @@
 """Parquet tables partitioned by date, written so readers never see half a change.
 
-* appends go through Spark's commit protocol, one folder per partition value;
 * a replacement is written to a fresh staging folder first and only then
   swapped in, so a job never reads and overwrites the same files at once;
 * partition-scoped replacement (upserts) stages the
@@ -61,20 +60,6 @@ def _delete_created(spark: SparkSession, path: str) -> None:
     _CREATED.discard(path.rstrip("/"))
 
 
-def clustered(df: DataFrame, date_col: str, *keys: str, partitions: int | None = None) -> DataFrame:
-    """Range-partition rows on (date, keys...) before a date-partitioned write.
-
-    Each task then writes one contiguous, sorted stretch of a date instead of
-    every task writing a small file into every date; because the range keys
-    include the row's own keys, even a date dominated by one device is split
-    across tasks.
-    """
-    if partitions is None:
-        partitions = df.sparkSession.sparkContext.defaultParallelism
-    order = [date_col, *keys]
-    return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-
-
 def write_new(df: DataFrame, path: str, partition_by=None, mode: str = "errorifexists") -> str:
     """Write a new table at ``path`` (which must not exist) and remember that it was made here."""
     writer = df.write.mode(mode)
@@ -85,19 +70,6 @@ def write_new(df: DataFrame, path: str, partition_by=None, mode: str = "errorife
     return path
 
 
-def append(df: DataFrame, path: str, partition_by=None) -> str:
-    """Append rows; the first append creates the table."""
-    spark = df.sparkSession
-    fresh = not exists(spark, path)
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)
-    if fresh:
-        mark_created(path)
-    return path
-
-
 def replace_table(df: DataFrame, path: str, partition_by=None) -> str:
     """Replace the whole table at ``path`` via a staging folder and a swap.
 

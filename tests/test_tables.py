@@ -2,9 +2,10 @@ import datetime as dt
 
 from fleetlake.operators import rollup
 from fleetlake.plans import maintenance as M
+from fleetlake.plans import store as S
 from fleetlake.session import fresh_dir
 from fleetlake.sources import sinks
-from fleetlake.sources.dated import DatedTable
+from fleetlake.sources.catalog import DateTable
 from tests.helpers import reading, readings_rows
 
 T = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -16,11 +17,16 @@ def _readings(spark):
     return readings_rows(spark, rows).withColumn("event_date", rollup.F.to_date("event_time"))
 
 
+def _open(spark, folder):
+    columns = "ingest_seq bigint, device string, event_time timestamp, loaded string"
+    return DateTable(spark, "t_" + folder.rsplit("-", 1)[1], folder, columns)
+
+
 def _table(spark, copies=1):
     rows = _readings(spark).select("ingest_seq", "device", "event_time", "event_date")
-    table = DatedTable(spark, fresh_dir(spark, "t-readings"), "ingest_seq bigint, device string, event_time timestamp")
+    table = _open(spark, fresh_dir(spark, "t-readings"))
     for _ in range(copies):
-        table.append(rows.repartition(3))
+        assert table.add(rows.repartition(3)) == {"2026-02-27": 1, "2026-02-28": 1, "2026-03-01": 2, "2026-03-02": 1}
     return table
 
 
@@ -28,7 +34,7 @@ def test_retention_drops_dates_and_rewrites_boundary(spark):
     table = _table(spark)
     deleted = table.expire("event_time", T + dt.timedelta(hours=1), keep_equal=True)
     assert (deleted, sorted(r.ingest_seq for r in table.read().collect())) == (3, [4, 5])
-    assert table.facts()["deleted_count"] == 3
+    assert table.facts()["deleted_count"] == "3"
     assert table.dates() == ["2026-03-01", "2026-03-02"]
 
 
@@ -43,8 +49,23 @@ def test_expired_files_are_left_to_the_storage(spark):
     table = _table(spark)
     files = table.read().inputFiles()
     table.expire("event_time", T + dt.timedelta(days=9), keep_equal=True)
-    assert table.rows() == 0 and table.read().count() == 0
+    assert table.dates() == [] and table.read().count() == 0
     assert spark.read.parquet(*files).count() == 5
+    # They don't come back with a late row of an expired date.
+    table.add(_readings(spark).where("ingest_seq = 3"))
+    assert [r.ingest_seq for r in table.read().collect()] == [3]
+
+
+def test_a_session_without_the_catalog_finds_the_saved_table(spark):
+    table = _table(spark, copies=2)
+    table.expire("event_time", T, keep_equal=True)
+    table.note(seen="it's here")
+    table.save()
+    table.add(_readings(spark).where("ingest_seq = 3").withColumn("event_date", rollup.F.lit(T + dt.timedelta(days=30)).cast("date")))
+    spark.sql(f"DROP TABLE {table.name}")
+    again = _open(spark, table.folder)
+    assert again.restored and again.facts()["seen"] == "it's here"
+    assert sorted(r.ingest_seq for r in again.read().collect()) == [3, 3, 4, 4, 5, 5]
 
 
 def test_exported_device_names_come_back_unchanged(spark):
@@ -62,11 +83,14 @@ def test_upsert_rewrites_only_touched_dates_and_is_idempotent(spark):
     existing = spark.createDataFrame([("d", T, 1.0, *blank, 5), ("d", T + dt.timedelta(days=1), 2.0, *blank, 6),
                                       ("e", T, 7.0, *blank, 1)], schema)
     fresh = spark.createDataFrame([("d", T, 9.0, *blank, 1), ("f", T, 3.0, *blank, 2)], schema)
-    table = M.store_minutes(existing, fresh_dir(spark, "t-minutes"))
-    assert M.upsert_minutes(spark, table, fresh) == ["2026-03-01"]
-    first = sorted((r.device, r.minute, r.lux, r.n) for r in spark.read.parquet(table).collect())
-    M.upsert_minutes(spark, table, fresh)
-    second = sorted((r.device, r.minute, r.lux, r.n) for r in spark.read.parquet(table).collect())
+    store = S.new_store(spark)
+    S.import_minutes(store, existing)
+    untouched = {f for f in store.minutes.read().inputFiles() if "2026-03-02" in f}
+    assert S.upsert_minutes(store, fresh) == ["2026-03-01"]
+    first = sorted((r.device, r.minute, r.lux, r.n) for r in store.minutes.read().collect())
+    S.upsert_minutes(store, fresh)
+    second = sorted((r.device, r.minute, r.lux, r.n) for r in store.minutes.read().collect())
+    assert untouched <= set(store.minutes.read().inputFiles())
     assert first == second
     assert [(d, lux, n) for d, _, lux, n in first] == [("d", 9.0, 1), ("d", 2.0, 6), ("e", 7.0, 1), ("f", 3.0, 2)]
 
@@ -74,11 +98,12 @@ def test_upsert_rewrites_only_touched_dates_and_is_idempotent(spark):
 def test_compaction_keeps_every_row_and_orders_each_date(spark):
     table = _table(spark, copies=3)
     before, open_reader = sorted(map(tuple, table.read().collect())), table.read()
+    open_reader.inputFiles()  # planned before the files change
     table.compact(("device", "event_time"))
     assert sorted(map(tuple, table.read().collect())) == before == sorted(map(tuple, open_reader.collect()))
     assert len(before) == 15 and len(table.read().inputFiles()) <= 4
     for d in table.dates():
-        part = table.read([d]).select("device", "event_time").collect()
+        part = table.read().where(f"event_date = '{d}'").select("device", "event_time").collect()
         assert part == sorted(part)
 
 
