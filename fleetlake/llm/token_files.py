@@ -8,62 +8,39 @@ pages of a wanted range, and lengths and positions are known without reading any
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fleetlake.llm.scratch import prepare, stored
-from fleetlake.llm.tokens import REMEMBERED, share_vocabulary, split_words
+from fleetlake.llm.scratch import prepare
+from fleetlake.llm.tokens import loaded, share_vocabulary
 
 END_ID = 2
-#: A file has about so many ids; its row groups and pages take about so many bytes.
-FILE_IDS = 1 << 24
+#: A file holds the ids of about so many bytes of text; its row groups and pages take about so many bytes.
+FILE_TEXT = 1 << 26
 ROW_GROUP_BYTES = 8 * 1024 * 1024
 PAGE_BYTES = 64 * 1024
 #: A page of doc_ids or lengths covers at most so many documents.
 PAGE_ROWS = 1000
 
 
-class WordEncoder:
-    """Ids of texts by a tokenizer's JSON file, as little-endian uint32 bytes; frequent words are remembered."""
-
-    def __init__(self, content: bytes):
-        self.tokenizer = Tokenizer.from_buffer(content)
-        # Strings of special tokens are ordinary text here.
-        self.tokenizer.encode_special_tokens = True
-        self.spaced = lru_cache(REMEMBERED)(lambda word: self.ids(" " + word))
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        first, *words = split_words(text)
-        return self.ids(first) + b"".join(map(self.spaced, words))
-
-
-@lru_cache(1)
-def _encoder(content: bytes) -> WordEncoder:
-    """The encoder of a worker, built once."""
-    return WordEncoder(content)
-
-
 def encode(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """doc_id, n_tokens and tokens: the ids of each text and ``end_id``."""
+    """doc_id, n_tokens and tokens: the ids of each text and ``end_id``; rows keep their order."""
     spark = prepare(docs.sparkSession)
     shared = share_vocabulary(spark, vocabulary)
-    end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        bpe = loaded(shared)
         for batch in batches:
-            ids = [encoder.encode(text or "") + end for text in batch.column("text").to_pylist()]
-            sizes = np.array([len(i) // 4 for i in ids], np.int64)
+            ids = []
+            for text in batch.column("text").to_pylist():
+                ids += [bpe.whole(text or ""), np.array([end_id], np.uint32)]
+            sizes = np.array([len(i) + 1 for i in ids[::2]], np.int64)
             ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-            tokens = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
+            tokens = pa.ListArray.from_arrays(ends, pa.array(flat.view(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), tokens], ["doc_id", "n_tokens", "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
@@ -73,8 +50,9 @@ def encode(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
 def write(docs: DataFrame, vocabulary: str, path: str, encoding: str = "dictionary") -> None:
     """Write the token ids of ``docs`` (doc_id, text) to new files under ``path``.
 
-    ``encoding`` stores ids as places in a ``dictionary``, which suits the usual skewed
-    frequencies, or as ``delta``, differences packed in as few bits as they need.
+    Documents are dealt out by doc_id first and encoded where they are written, so ids are
+    never moved.  ``encoding`` stores ids as places in a ``dictionary``, which suits the usual
+    skewed frequencies, or as ``delta``, differences packed in as few bits as they need.
 
     A null text counts as empty and gets the end id alone, as an empty one does.  Rows
     without a doc_id are left out, repeated ones are written as often as they come, and
@@ -82,8 +60,8 @@ def write(docs: DataFrame, vocabulary: str, path: str, encoding: str = "dictiona
     """
     if encoding not in ("dictionary", "delta"):
         raise ValueError(f"encoding is dictionary or delta, not {encoding}")
-    tokens = stored(encode(docs, vocabulary), "tokens")
-    files = (tokens.agg(F.sum("n_tokens")).first()[0] or 0) // FILE_IDS + 1
+    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    files = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_TEXT + 1
     options = {
         "compression": "zstd",
         "parquet.writer.version": "v2",  # where there is no dictionary, whole numbers are stored as deltas
@@ -93,7 +71,8 @@ def write(docs: DataFrame, vocabulary: str, path: str, encoding: str = "dictiona
         "parquet.page.size": str(PAGE_BYTES),
         "parquet.page.row.count.limit": str(PAGE_ROWS),
     }
-    tokens.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id").write.options(**options).parquet(path)
+    ordered = rows.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+    encode(ordered, vocabulary).write.options(**options).parquet(path)
 
 
 def read(spark: SparkSession, path: str, first_id: int | None = None, last_id: int | None = None) -> DataFrame:

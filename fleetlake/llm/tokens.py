@@ -75,6 +75,10 @@ class ByteBpe:
         """Ids of one word, or of any text, as little-endian uint32 bytes."""
         return np.array(self._bpe.encode_ordinary(word), "<u4").tobytes()
 
+    def whole(self, text: str) -> np.ndarray:
+        """The text's ids as uint32 numbers, for texts whose words seldom come back."""
+        return self._bpe.encode_to_numpy(text, disallowed_special=())
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian uint32 bytes."""
         if not text:
