@@ -44,32 +44,42 @@ class Lists:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, points: np.ndarray):
         order = np.argsort(ids)
-        self.ids, self.labels, self.points = ids[order], labels[order], points[order]
-        self.order = np.argsort(self.points, axis=0, kind="stable").astype(np.int32)
-        self.values = np.take_along_axis(self.points, self.order, axis=0)
+        self.ids, self.labels, points = ids[order], labels[order], points[order]
+        # As doubles, sums of products below 2**53 are exact and much faster to work out.
+        self.largest = int(np.abs(points).max(initial=0)) * points.shape[1]
+        self.points, self.exact = points.astype(np.float64), points
+        rising = np.argsort(points.T, axis=1, kind="stable").astype(np.int32)
+        values = np.take_along_axis(points.T, rising, axis=1)
+        # From the smallest value on, for anchors below zero in a dimension, and from the largest.
+        self.order, self.values = (rising, rising[:, ::-1].copy()), (values, values[:, ::-1])
+
+    def scores(self, rows: np.ndarray | slice, anchor: np.ndarray) -> np.ndarray:
+        if self.largest * int(np.abs(anchor).max(initial=0)) < 2**53:
+            return (self.points[rows] @ anchor.astype(np.float64)).astype(np.int64)
+        return self.exact[rows] @ anchor
 
     def search(self, anchor: np.ndarray, needed: Callable[[np.ndarray, np.ndarray], float]) -> tuple[np.ndarray, np.ndarray]:
         """Rows met, by vec_id, and their scores.
 
         ``needed`` takes these and says what score a row not met yet would have to reach.
         """
-        n, (dims,) = len(self.ids), np.nonzero(anchor)
+        n, sides = len(self.ids), [np.flatnonzero(anchor < 0), np.flatnonzero(anchor > 0)]
         met, depth = np.zeros(n, bool), 0
         scores = np.zeros(n, np.int64)
         while True:
-            reach = min(n, max(FIRST_DEPTH, 2 * depth)) if len(dims) else n
-            if reach == n:
-                fresh = np.flatnonzero(~met)
-            else:
-                step = np.arange(depth, reach)[:, None]
-                place = np.where(anchor[dims] > 0, n - 1 - step, step)
-                read = np.zeros(n, bool)
-                read[self.order[place, dims]] = True
-                fresh = np.flatnonzero(read & ~met)
-            scores[fresh] = self.points[fresh] @ anchor
+            reach = max(FIRST_DEPTH, 2 * depth)
+            read = np.zeros(n, bool)
+            for order, dims in zip(self.order, sides):
+                read[order[dims, depth:reach]] = True
+            fresh = np.flatnonzero(read & ~met)
             met[fresh] = True
             rows = np.flatnonzero(met)
-            if reach == n or self.values[place[-1], dims] @ anchor[dims] < needed(rows, scores[rows]):
+            # Where the lists have led to most rows, the others are scored without reading on.
+            if reach >= n or 2 * len(rows) > n or not anchor.any():
+                return np.arange(n), self.scores(slice(None), anchor)
+            scores[fresh] = self.scores(fresh, anchor)
+            bound = sum(int(values[dims, reach - 1] @ anchor[dims]) for values, dims in zip(self.values, sides))
+            if bound < needed(rows, scores[rows]):
                 return rows, scores[rows]
             depth = reach
 
