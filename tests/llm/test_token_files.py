@@ -21,7 +21,7 @@ def texts():
 
 def written(spark, texts, encoding, monkeypatch):
     # Small files, groups and pages, so that there are several of each.
-    for name, value in (("FILE_TEXT", 110_000), ("ROW_GROUP_BYTES", 8_000), ("PAGE_BYTES", 1000), ("PAGE_ROWS", 20)):
+    for name, value in (("FILE_TEXT", 200_000), ("ROW_GROUP_BYTES", 8_000), ("PAGE_BYTES", 1000), ("PAGE_ROWS", 20)):
         monkeypatch.setattr(token_files, name, value)
     path = fresh_dir(spark, "token-files")
     # Rows come in falling order; an extra column carries a name that the operator uses itself.
