@@ -1,7 +1,8 @@
 """Prepare a document table for language-model training, stage by stage.
 
 Each stage takes the documents its predecessor kept; its result is written to the
-shared work folder and read back before the next one starts.
+shared work folder and read back before the next one starts.  Rows without a doc_id
+leave with the first stage, as no finding could be tied to them.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
+    """Keep the document with the smallest doc_id of each group of near copies, as one row if rows repeat it."""
     first = simhash.near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi")
+    return docs.join(first, docs["doc_id"] == first["first_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
