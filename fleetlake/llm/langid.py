@@ -9,7 +9,6 @@ is marked as rejected when even that centroid is too far away.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,19 +24,21 @@ UNKNOWN = "und"
 DIMS = 16384
 #: Labelled texts used for fitting, over all languages together.
 SAMPLE_ROWS = 6000
+#: At most so many of them of one language.  Up to 1000 rows a group, Spark drops the others
+#: before it gathers the group, so a very common language doesn't fill a task.
+LANGUAGE_ROWS = 1000
 CENTROIDS = 4
 #: Cosine distance to the nearest centroid beyond which a text is rejected.  Short texts
 #: of a known language stay under it; other scripts share next to no trigrams and do not.
 MAX_DISTANCE = 0.95
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[[i for i in range(128) if not chr(i).isalpha()]] = 32
 
 
 def trigram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
     """Hashed trigrams of a text and their counts; None for a text without letters."""
-    if text is None or not _LETTER.search(text):
+    if text is None or not any(map(str.isalpha, text)):
         return None
     raw = _FOLD[np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), dtype=np.uint8)]
     space = raw == 32
@@ -114,8 +115,8 @@ def fit(rows: pd.DataFrame) -> LanguageModel:
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit a model from labelled rows (doc_id, text, lang).
 
-    At most ``sample_rows`` texts are used, shared evenly between the languages and
-    chosen by a hash of their id.  Rows with a null language, a null text or no
+    At most ``sample_rows`` texts, and ``LANGUAGE_ROWS`` of each language, are used, shared
+    evenly between the languages and chosen by a hash of their id.  Rows with a null language, a null text or no
     letters teach nothing.
     """
     prepare(docs.sparkSession)
@@ -124,7 +125,7 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
         labelled.withColumn("turn", F.row_number().over(order))
-        .where(F.col("turn") <= max(1, sample_rows // max(1, languages)))
+        .where(F.col("turn") <= max(1, min(LANGUAGE_ROWS, sample_rows // max(1, languages))))
         .select("doc_id")
         .distinct()
     )

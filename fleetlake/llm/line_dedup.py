@@ -58,12 +58,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int =
     sliced = lines.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)))
     ordered = sliced.repartitionByRange(*group).sortWithinPartitions(*group, *in_order)
     before = F.lag("doc_id").over(Window.partitionBy(*group).orderBy(*in_order))
-    shared = (
+    # Stored, so that the join below may split a very common line over several tasks.
+    shared = stored(
         ordered.withColumn("before", before)
         .where("before is null or before <> doc_id")
         .groupBy("h1", "h2")
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        .where(F.col("n_docs") >= min_docs)
+        .where(F.col("n_docs") >= min_docs),
+        "shared-lines",
     )
     bit = F.expr("shiftleft(1L, pos % 64)")
     return (

@@ -24,6 +24,8 @@ from fleetlake.llm.tokens import loaded, share_vocabulary
 
 CAPACITY = 1024
 END_ID = 2
+#: Lengths are divided into so many parts when ranges for pairs and triples are tried.
+STEPS = 8
 #: Pieces of one length are ranked in so many separate groups.
 SLICES = 128
 
@@ -54,14 +56,16 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id:
     return rows.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _exact(gap: int, size: int, left: np.ndarray) -> tuple[int, ...] | None:
-    """One to three available lengths that sum to ``gap``, longest first, beside a piece of ``size``."""
+def _exact(gap: int, size: int, left: np.ndarray, most: int) -> tuple[int, ...] | None:
+    """One to ``most`` (1 or 3) available lengths that sum to ``gap``, longest first, beside a piece of ``size``."""
 
     def enough(found: tuple[int, ...]) -> bool:
         return all(left[x] >= n for x, n in Counter((size, *found)).items())
 
     if left[gap] and enough((gap,)):
         return (gap,)
+    if most == 1:
+        return None
     there = left[: gap + 1] > 0
     for a in np.flatnonzero(there[: gap + 1] & there[::-1])[::-1].tolist():
         if 2 * a >= gap and enough((a, gap - a)):
@@ -76,7 +80,19 @@ def _exact(gap: int, size: int, left: np.ndarray) -> tuple[int, ...] | None:
 
 
 def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
-    """Which lengths share a sequence, and how many sequences are filled that way."""
+    """Which lengths share a sequence, and how many sequences are filled that way.
+
+    A single piece that exactly fills a gap is always well used.  Pairs and triples may take
+    short pieces that other gaps need, so they are tried for several ranges of lengths,
+    none included, and the plan with the fewest sequences counts.
+    """
+    edges = range(0, capacity + 1, max(1, capacity // STEPS))
+    ranges = [(0, high) for high in edges] + [(low, capacity) for low in edges if 0 < low < capacity]
+    return min((_filled(counts, capacity, *r) for r in ranges), key=lambda made: sum(n for _, n in made))
+
+
+def _filled(counts: dict[int, int], capacity: int, low: int, high: int) -> list[tuple[tuple[int, ...], int]]:
+    """A plan that fills gaps beside pieces longer than ``low``, up to ``high``, with pairs and triples too."""
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -85,7 +101,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[i
         made.append(((capacity,), int(left[capacity])))
         left[capacity] = 0
     for size in range(capacity - 1, 0, -1):
-        while left[size] and (found := _exact(capacity - size, size, left)):
+        while left[size] and (found := _exact(capacity - size, size, left, 3 if low < size <= high else 1)):
             need = Counter((size, *found))
             n = int(min(left[x] // c for x, c in need.items()))
             for x, c in need.items():

@@ -58,13 +58,26 @@ def _segments(data: bytes, owner: np.ndarray, length: int) -> tuple[np.ndarray,
 
 
 def _repeated(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by all keys, and which rows in it equal their predecessor in all but the last two."""
+    """Order by all keys, and which rows in it repeat an earlier place with the same content.
+
+    The last two keys are the place, a document and a position in it; the others stand for
+    the content.  Copies of the first place, as repeated rows have them, repeat nothing.
+    """
     order = np.lexsort(keys[::-1])
     same = np.ones(len(order), bool)
     same[:1] = False
     for key in keys[:-2]:
         same[1:] &= key[order][1:] == key[order][:-1]
-    return order, same
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    elsewhere = np.zeros(len(order), bool)
+    for key in keys[-2:]:
+        elsewhere |= key[order] != key[order][first]
+    return order, same & elsewhere
+
+
+def _spread(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Keys that deal out rows whose content is settled, so that a very common passage doesn't fill one task."""
+    return (doc_id.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ start.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)).view(np.int64)
 
 
 def _cut(length: int):
@@ -103,7 +116,8 @@ def _cut(length: int):
             if found:
                 rows = pd.concat(found, ignore_index=True)
                 order, same = _repeated(*(rows[c].to_numpy() for c in ("anchor", "digest", "doc_id", "start")))
-                yield rows.iloc[order].assign(kind=np.where(same, REMOVED, SHARED).astype(np.int32))
+                rows = rows.iloc[order].assign(kind=np.where(same, REMOVED, SHARED).astype(np.int32))
+                yield rows.assign(anchor=np.where(same, _spread(rows.doc_id.to_numpy(), rows.start.to_numpy()), rows.anchor))
 
     return segments
 
@@ -164,7 +178,9 @@ def _texts(length: int):
                         window = data[i : i + length]
                         known = seen.setdefault(window, (doc_id, i)) != (doc_id, i)
                         rows.append((xxhash.xxh3_64_intdigest(window) >> 1, doc_id, i, 1, None if known else window))
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "windows", "data"])
+            out = pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "windows", "data"])
+            settled = _spread(out.doc_id.to_numpy(np.int64), out.start.to_numpy(np.int64))
+            yield out.assign(anchor=np.where(out.data.isna(), settled, out.anchor.to_numpy(np.int64)))
 
     return cut
 
@@ -234,24 +250,26 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group_rows: int = GROU
 
     A string of ``length`` bytes counts if the same bytes start in a document with a
     smaller doc_id, or earlier in the same one, overlaps included.  Spans may overlap
-    and are not sorted.  Documents without any have no row.
+    and are not sorted.  Documents without any have no row.  Rows that repeat a doc_id and
+    its text count as one document.
     """
     prepare(docs.sparkSession)
     named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     cut = named.mapInPandas(_cut(length), _SEGMENT)
     found = stored(cut.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_sift(group_rows), _SEGMENT), "segments")
     whole = found.where(F.col("kind") == REMOVED).select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
-    shared = found.where(F.col("kind") != REMOVED).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "kind")).alias("segments"))
+    shared = found.where(F.col("kind") != REMOVED).groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "windows", "kind")).alias("segments"))
     texts = named.join(shared, "doc_id").mapInPandas(_texts(length), "anchor long, doc_id long, start long, windows int, data binary")
     partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_refine(length), "doc_id long, start long, stop long")
-    return whole.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return whole.union(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, the bytes that are left (``kept``) and the removed runs (``removed``: start, stop) of each text.
 
     A null text counts as empty.  Rows without a doc_id are left out; a doc_id stands
-    for one text.  What is left may end or start within a character.
+    for one text, and each row that repeats it gets the same result.  What is left may end
+    or start within a character.
     """
     spans = repeated_spans(docs, length)
     named = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")

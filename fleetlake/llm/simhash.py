@@ -195,5 +195,6 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = M
     known = members.join(first, members["node"] == first["bits"]).select("node", "root", "first_id")
     lowest = known.groupBy("root").agg(F.min("first_id").alias("component_id"))
     near = stored(members.join(lowest, "root").select(F.col("node").alias("bits"), "component_id"), "components")
-    classes = first.join(near, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Stored, so that the join below may split a very common fingerprint over several tasks.
+    classes = stored(first.join(near, "bits", "left").select("bits", F.coalesce("component_id", "first_id").alias("component_id")), "classes")
     return marked.join(classes, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
