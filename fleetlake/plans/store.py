@@ -105,21 +105,37 @@ def _load(store: Store, landed: DataFrame, source: str, keys, typed) -> int:
     newest = landed.agg(F.max("received_at").cast("string")).first()[0]
     if newest is None:
         return 0
-    table, facts = store.readings, store.readings.facts()
+    facts = store.readings.facts()
     rows = as_stored(typed(_unseen(store, landed, source, keys)), source)
     if facts.get(f"{source}_newest") and facts.get("expired_before"):
         # Rows of an earlier load that have expired since aren't stored, but aren't new either.
         seen = F.col("received_at") <= as_timestamp(facts[f"{source}_newest"])
         rows = rows.where(~(seen & (F.col("event_time") < as_timestamp(facts["expired_before"]))))
-    table.note(pending=ALL)
-    added = table.add(rows)
-    # Dates that gained readings wait for their minutes to be rolled up again.
-    waiting = facts.get("pending", "")
-    pending = ALL if waiting == ALL else ",".join(sorted({*filter(None, waiting.split(",")), *added}))
-    table.note(pending=pending, **{f"{source}_newest": max(newest, facts.get(f"{source}_newest", ""))})
+    added = _add(store, rows)
+    store.readings.note(**{f"{source}_newest": max(newest, facts.get(f"{source}_newest", ""))})
+    return added
+
+
+def _add(store: Store, rows: DataFrame, load: str | None = None) -> int:
+    """Append stored rows; dates that gained readings wait for their minutes to be rolled up again."""
+    waiting = store.readings.facts().get("pending", "")
+    store.readings.note(pending=ALL)
+    added = store.readings.add(rows, load)
+    store.readings.note(pending=ALL if waiting == ALL else ",".join(sorted({*filter(None, waiting.split(",")), *added})))
     return sum(added.values())
 
 
+def add_batch(store: Store, landed: DataFrame, load: str) -> int:
+    """Add the readings of a batch of messages under the name ``load``.
+
+    The same batch may come again after it broke off: messages stored under its name are skipped.
+    """
+    stored = store.spark.table(store.readings.name).where(F.col("loaded") == load)
+    if not stored.isEmpty():
+        landed = landed.join(stored.select("ingest_seq"), "ingest_seq", "left_anti")
+    return _add(store, as_stored(_typed(("ingest_seq",))(landed), "live"), load)
+
+
 def _typed(keys):
     """Readings and rejects of messages, from one parse."""
 
@@ -163,19 +179,19 @@ def import_minutes(store: Store, rows: DataFrame) -> None:
         store.minutes.note(imported=True)
 
 
-def upsert_minutes(store: Store, fresh: DataFrame, settled_before=None) -> list[str]:
-    """Merge ``fresh`` minutes into the stored tier, rewriting only the dates they touch; returns these.
+def upsert_minutes(minutes: DateTable, fresh: DataFrame, settled_before=None) -> list[str]:
+    """Merge ``fresh`` minutes into a stored tier, rewriting only the dates they touch; returns these.
 
     A fresh row replaces the stored one of its device and minute, but before
     ``settled_before`` it only fills a gap.  Running it again changes nothing.
     """
     # Written once: the dates and the rows come from it, and so does a repeated task.
-    path = sinks.write_new(rollup.with_event_date(fresh), fresh_dir(store.spark, "fresh-minutes"))
-    fresh = store.spark.read.schema(f"{SCHEMAS['minute_history']}, event_date date").parquet(path)
+    path = sinks.write_new(rollup.with_event_date(fresh), fresh_dir(minutes.spark, "fresh-minutes"))
+    fresh = minutes.spark.read.schema(f"{SCHEMAS['minute_history']}, event_date date").parquet(path)
     dates = sorted(str(r[0]) for r in fresh.select("event_date").distinct().collect())
     if dates:
-        stored = store.minutes.read().where(F.col("event_date").cast("string").isin(dates))
-        store.minutes.replace(rollup.with_event_date(rollup.merge_minutes(stored, fresh, settled_before)), dates)
+        stored = minutes.read().where(F.col("event_date").cast("string").isin(dates))
+        minutes.replace(rollup.with_event_date(rollup.merge_minutes(stored, fresh, settled_before)), dates)
     return dates
 
 
@@ -191,7 +207,7 @@ def refresh_minutes(store: Store, as_of) -> None:
     if not dates:
         return
     readings = store.readings.read().where(F.col("event_date").cast("string").isin(dates))
-    upsert_minutes(store, rollup.rollup_minutes(readings, as_of), facts.get("expired_before"))
+    upsert_minutes(store.minutes, rollup.rollup_minutes(readings, as_of), facts.get("expired_before"))
     # Minutes that aren't over yet keep their date waiting.
     store.readings.note(pending=",".join(d for d in dates if d >= as_of.date().isoformat()))
 

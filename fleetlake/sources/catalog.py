@@ -47,6 +47,8 @@ class DateTable:
                 f"LOCATION {_text(self._new_folder())}"
             )
             self._restore()
+        # Other sessions may have changed it since this one last looked.
+        self.spark.catalog.refreshTable(name)
 
     def _new_folder(self) -> str:
         return f"{self.folder}/{uuid.uuid4().hex[:12]}"
@@ -100,16 +102,20 @@ class DateTable:
         rows = self.spark.table(self.name)
         return rows.where(F.col("kind") == self.kind).drop("kind") if self.kind else rows
 
-    def add(self, rows: DataFrame) -> dict[str, int]:
-        """Append rows in one write; returns how many each date gained.  The table needs a column ``loaded``."""
-        load = self._new_folder()
+    def add(self, rows: DataFrame, load: str | None = None) -> dict[str, int]:
+        """Append rows in one write; returns how many each date gained.
+
+        The column ``loaded``, which the table needs, gets the name of the load.
+        """
+        folder = self._new_folder()
+        load = load or os.path.basename(folder)
         # Dates new to the table lie under its location.  It is a new folder each time, as an old
         # one may still hold expired files.
-        self._alter(f"SET LOCATION {_text(load)}")
-        marked = rows.withColumn("loaded", F.lit(os.path.basename(load)))
+        self._alter(f"SET LOCATION {_text(folder)}")
+        marked = rows.withColumn("loaded", F.lit(load))
         # One shuffle gathers each date into few files; a large date is split over tasks.
         marked.select(*self.spark.table(self.name).columns).hint("rebalance", *self.keys).write.insertInto(self.name)
-        added = self.read().where(F.col("loaded") == os.path.basename(load)).groupBy(DATE).count()
+        added = self.read().where(F.col("loaded") == load).groupBy(DATE).count()
         return {str(r[0]): r[1] for r in added.collect()}  # one row per date
 
     def replace(self, rows: DataFrame, dates, arranged: bool = False) -> None:

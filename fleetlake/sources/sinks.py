@@ -125,19 +125,26 @@ def replace_partitions(df: DataFrame, table: str, partition_col: str) -> list[st
     return [str(v) for v in values]
 
 
-def merge_by_key(batch: DataFrame, table: str, key: str = "device", buckets: int = 64) -> list[str]:
+def merge_by_key(batch: DataFrame, table: str, key: str = "device", bucket_rows: int = 10_000) -> None:
     """Upsert ``batch`` into a table bucketed by a hash of ``key``, rewriting only touched buckets.
 
-    A micro-batch that changes a few devices rewrites a few buckets, not the
-    whole table, however large the fleet grows.
+    The table starts with one bucket.  When a bucket gets more than ``bucket_rows`` rows the
+    whole table is dealt out to eight times as many, so a small batch rewrites a small share
+    of the table however large the fleet grows.
     """
     spark = batch.sparkSession
-    fresh = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    if exists(spark, table):
-        current = spark.read.parquet(table)
+    stored = spark.read.parquet(table) if exists(spark, table) else None
+    buckets = stored.select("buckets").first()[0] if stored else 1
+
+    def dealt(rows: DataFrame, n: int) -> DataFrame:
+        return rows.withColumn("buckets", F.lit(n)).withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(n)))
+
+    fresh = merged = dealt(batch, buckets)
+    if stored:
         touched = fresh.select("bucket").distinct()
-        kept = current.join(touched, "bucket", "left_semi").join(fresh.select(key), key, "left_anti")
-        merged = kept.unionByName(fresh.select(*kept.columns))
-    else:
-        merged = fresh
-    return replace_partitions(merged, table, "bucket")
+        kept = stored.join(touched, "bucket", "left_semi").join(fresh.select(key), key, "left_anti")
+        merged = kept.unionByName(fresh)
+    changed = replace_partitions(merged, table, "bucket")
+    sizes = spark.read.parquet(table).where(F.col("bucket").isin([int(b) for b in changed])).groupBy("bucket").count()
+    if sizes.where(F.col("count") > bucket_rows).count():
+        replace_table(dealt(spark.read.parquet(table), 8 * buckets), table, "bucket")

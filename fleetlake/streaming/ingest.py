@@ -1,32 +1,31 @@
-"""Continuous ingest: readings and rejects from the message stream.
+"""Continuous ingest: readings and rejects from the message stream into a store.
 
-The batch parser runs per micro-batch; a malformed message becomes a reject
-row and never fails the query.  No watermark is used, so a replayed message
-hours old is still stored at its original time.  Both file sinks keep their
-own commit log, which makes a restart from the checkpoint exactly-once.
+The batch parser runs once per micro-batch, and one write adds both readings and
+rejects; a malformed message becomes a reject and never fails the query.  No
+watermark is used, so a replayed message hours old is still stored at its original
+time.  A micro-batch that is repeated after a crash adds only what is missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import zlib
 
-from fleetlake.operators import ingest
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetlake.plans.store import Store, add_batch
 from fleetlake.streaming.common import read_message_stream, run, with_trigger
 
 
-def stream_ingest(spark: SparkSession, landing_dir: str, readings_dir: str, rejects_dir: str, checkpoint_dir: str,
+def stream_ingest(spark: SparkSession, landing_dir: str, folder: str, checkpoint_dir: str, name: str | None = None,
                   trigger: str | None = None, wait: bool = True, max_files_per_trigger: int | None = None) -> list:
-    parsed = ingest.parse_messages(read_message_stream(spark, landing_dir, max_files_per_trigger))
-    readings = ingest.to_readings(parsed)
-    rejects = ingest.rejects(parsed)
-    q1 = with_trigger(
-        readings.writeStream.format("parquet").partitionBy("event_date")
-        .option("checkpointLocation", f"{checkpoint_dir}/readings").option("path", readings_dir),
-        trigger,
-    ).start()
-    q2 = with_trigger(
-        rejects.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/rejects").option("path", rejects_dir),
-        trigger,
-    ).start()
-    return run([q1, q2], wait)
+    """Add landed messages to the store at ``folder`` as they come; the checkpoint says how far it got."""
+    stream = f"stream-{zlib.crc32(checkpoint_dir.encode()):08x}"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store = Store(batch.sparkSession, folder, name)
+        add_batch(store, batch, f"{stream}-{batch_id}")
+        store.readings.save()
+
+    messages = read_message_stream(spark, landing_dir, max_files_per_trigger)
+    q = with_trigger(messages.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir), trigger).start()
+    return run([q], wait)

@@ -8,15 +8,19 @@ backfill is the repair job's work.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import config
 from fleetlake.functions import numeric as N
 from fleetlake.operators import ingest
-from fleetlake.operators.rollup import MINUTE_COLUMNS, with_event_date
-from fleetlake.sources import sinks
-from fleetlake.streaming.common import read_message_stream, run, start_stateful, with_trigger
+from fleetlake.operators.rollup import MINUTE_COLUMNS
+from fleetlake.plans.store import upsert_minutes
+from fleetlake.sources.catalog import DateTable
+from fleetlake.sources.tables import SCHEMAS
+from fleetlake.streaming.common import computed_once, read_message_stream, run, start_stateful, with_trigger
 
 
 def minute_windows(readings: DataFrame, lateness: str = "15 minutes", fields=None) -> DataFrame:
@@ -30,32 +34,22 @@ def minute_windows(readings: DataFrame, lateness: str = "15 minutes", fields=Non
     )
 
 
-def merge_minutes(table: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        fresh = with_event_date(batch.select(*MINUTE_COLUMNS))
-        if sinks.exists(spark, table):
-            stored = spark.read.parquet(table)
-            touched = fresh.select("event_date").distinct()
-            kept = stored.join(touched, "event_date", "left_semi").join(
-                fresh.select("device", "minute"), ["device", "minute"], "left_anti"
-            )
-            merged = kept.unionByName(fresh)
-        else:
-            merged = fresh
-        sinks.replace_partitions(merged, table, "event_date")
-
-    return merge
+def fast_minutes(spark: SparkSession, folder: str) -> DateTable:
+    """The table of fast minutes under ``folder``."""
+    return DateTable(spark, f"fast_minutes_{zlib.crc32(folder.encode()):08x}", folder, SCHEMAS["minute_history"])
 
 
 def stream_minutes(spark: SparkSession, landing_dir: str, table: str, checkpoint_dir: str, lateness: str = "15 minutes",
                    trigger: str | None = "5 minutes", wait: bool = False, max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> list:
+    def merge(batch: DataFrame) -> None:
+        minutes = fast_minutes(batch.sparkSession, table)
+        upsert_minutes(minutes, batch.select(*MINUTE_COLUMNS))
+        minutes.save()
+
     readings = ingest.to_readings(ingest.parse_messages(read_message_stream(spark, landing_dir, max_files_per_trigger)))
     q = start_stateful(
         with_trigger(
-            minute_windows(readings, lateness).writeStream.outputMode("update").foreachBatch(merge_minutes(table))
+            minute_windows(readings, lateness).writeStream.outputMode("update").foreachBatch(computed_once(merge))
             .option("checkpointLocation", checkpoint_dir),
             trigger,
         ),

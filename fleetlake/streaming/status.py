@@ -3,8 +3,9 @@
 Per-device state holds the latest arrival and the last non-null ip, rssi and
 cpu_temp (each with the arrival order it came from).  Any message marks the
 device online; a device silent for ``timeout_s`` of processing time times out
-and is published offline.  Changes are merged into a status table keyed by
-device in each micro-batch.
+and is published offline.  Each task first reduces its part of a micro-batch to
+one row per device, so a busy device is never gathered in one group.  Changes
+are merged into a status table keyed by device.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fleetlake.operators import ingest
 from fleetlake.session import ship_package
 from fleetlake.sources import sinks
-from fleetlake.streaming.common import read_message_stream, run, start_stateful, with_trigger
+from fleetlake.streaming.common import computed_once, read_message_stream, run, start_stateful, with_trigger
 
 STATE_SCHEMA = (
     "last_seen timestamp, ip string, ip_seq long, rssi double, rssi_seq long, cpu_temp double, cpu_seq long"
@@ -28,65 +29,61 @@ OUTPUT_SCHEMA = "device string, online boolean, last_seen timestamp, ip string,
 _FIELDS = (("ip", "ip_seq"), ("rssi", "rssi_seq"), ("cpu_temp", "cpu_seq"))
 
 
-def _newest_non_null(batch: pd.DataFrame, col: str):
-    rows = batch[batch[col].notna()]
-    if rows.empty:
-        return None, None
-    top = rows.loc[rows["ingest_seq"].idxmax()]
-    return top[col], int(top["ingest_seq"])
+def _newest(rows: pd.DataFrame) -> tuple:
+    """The state that these rows add up to: each field's last value and where it came from."""
+    out = [rows["last_seen"].max()]
+    for field, seq in _FIELDS:
+        known = rows[rows[seq].notna()]
+        top = known.loc[known[seq].astype("int64").idxmax()] if len(known) else None
+        out += [None, None] if top is None else [top[field], int(top[seq])]
+    return tuple(out)
+
+
+def newest_per_device(heartbeats: DataFrame) -> DataFrame:
+    """Heartbeats reduced to a row per device in each task, without a shuffle."""
+
+    def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = batch.sort_values("ingest_seq").rename(columns={"received_at": "last_seen"})
+            for field, seq in _FIELDS:
+                rows[seq] = rows["ingest_seq"].astype("Int64").where(rows[field].notna())
+            how = {"last_seen": "max"} | {c: "last" for pair in _FIELDS for c in pair}  # "last" skips nulls
+            yield rows.groupby("device", as_index=False).agg(how)
+
+    return heartbeats.select("device", "ingest_seq", "received_at", "ip", "rssi", "cpu_temp").mapInPandas(
+        reduced, f"device string, {STATE_SCHEMA}"
+    )
 
 
 def make_status_updater(timeout_s: float):
     timeout_ms = int(timeout_s * 1000)
 
+    def row(device: str, online: bool, values: tuple) -> pd.DataFrame:
+        last_seen, ip, _, rssi, _, cpu_temp, _ = values
+        return pd.DataFrame([{"device": device, "online": online, "last_seen": last_seen, "ip": ip, "rssi": rssi,
+                              "cpu_temp": cpu_temp}])
+
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = key[0]
         if state.hasTimedOut:
-            last_seen, ip, _, rssi, _, cpu, _ = state.get
-            yield pd.DataFrame([{"device": device, "online": False, "last_seen": last_seen, "ip": ip, "rssi": rssi,
-                                 "cpu_temp": cpu}])
+            yield row(key[0], False, state.get)
             return
-        current = list(state.get) if state.exists else [None] * 7
-        values = {"last_seen": current[0], "ip": current[1], "ip_seq": current[2], "rssi": current[3],
-                  "rssi_seq": current[4], "cpu_temp": current[5], "cpu_seq": current[6]}
-        for batch in batches:
-            newest = batch["received_at"].max()
-            if values["last_seen"] is None or newest > values["last_seen"]:
-                values["last_seen"] = newest
-            for col, seq_col in _FIELDS:
-                value, seq = _newest_non_null(batch, col)
-                if seq is not None and (values[seq_col] is None or seq > values[seq_col]):
-                    values[col], values[seq_col] = value, seq
-        state.update(tuple(values[k] for k in ("last_seen", "ip", "ip_seq", "rssi", "rssi_seq", "cpu_temp", "cpu_seq")))
+        columns = ["last_seen", *(c for pair in _FIELDS for c in pair)]
+        known = [pd.DataFrame([state.get], columns=columns, dtype=object)] if state.exists else []
+        values = _newest(pd.concat([*known, *(b[columns].astype(object) for b in batches)], ignore_index=True))
+        state.update(values)
         state.setTimeoutDuration(timeout_ms)
-        yield pd.DataFrame([{"device": device, "online": True, "last_seen": values["last_seen"], "ip": values["ip"],
-                             "rssi": values["rssi"], "cpu_temp": values["cpu_temp"]}])
+        yield row(key[0], True, values)
 
     return update
 
 
 def status_changes(heartbeats: DataFrame, timeout_s: float = 20) -> DataFrame:
     """Per-device status rows emitted whenever a device is heard from or times out."""
-    return heartbeats.groupBy("device").applyInPandasWithState(
+    return newest_per_device(heartbeats).groupBy("device").applyInPandasWithState(
         make_status_updater(timeout_s), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.ProcessingTimeTimeout
     )
 
 
-def merge_into_status_table(status_table: str):
-    """A ``foreachBatch`` function replacing changed devices' rows in the status table.
-
-    The table is bucketed by device, so a batch rewrites only the buckets of
-    the devices it saw.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        sinks.merge_by_key(batch, status_table, "device")
-
-    return merge
-
-
 def stream_status(spark: SparkSession, landing_dir: str, status_table: str, checkpoint_dir: str,
                   timeout_s: float = 20, trigger: str | None = "5 seconds", wait: bool = False,
                   max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> list:
@@ -95,7 +92,7 @@ def stream_status(spark: SparkSession, landing_dir: str, status_table: str, chec
     changes = status_changes(hb, timeout_s)
     q = start_stateful(
         with_trigger(
-            changes.writeStream.outputMode("update").foreachBatch(merge_into_status_table(status_table))
+            changes.writeStream.outputMode("update").foreachBatch(computed_once(lambda batch: sinks.merge_by_key(batch, status_table)))
             .option("checkpointLocation", checkpoint_dir),
             trigger,
         ),

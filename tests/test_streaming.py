@@ -2,18 +2,22 @@
 
 import datetime as dt
 import json
+import time
 
 from pyspark.sql import functions as F
 
 from fleetlake.operators import ingest
 from fleetlake.operators import latest as L
 from fleetlake.operators import status as S
+from fleetlake.plans.store import Store, add_batch, new_store, quarantine
 from fleetlake.session import fresh_dir
+from fleetlake.sources import sinks
 from fleetlake.streaming.dedupe import stream_dedupe
 from fleetlake.streaming.ingest import stream_ingest
 from fleetlake.streaming.latest import stream_latest
-from fleetlake.streaming.minutes import stream_minutes
+from fleetlake.streaming.minutes import fast_minutes, stream_minutes
 from fleetlake.streaming.presence import stream_presence
+from fleetlake.streaming.status import stream_status
 from tests.helpers import messages
 
 T = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -35,47 +39,98 @@ def _land(spark, landing, rows, name):
 
 
 def test_stream_ingest_equals_batch_after_restart(spark):
-    landing = fresh_dir(spark, "landing")
-    readings, rejects, ckpt = fresh_dir(spark, "r"), fresh_dir(spark, "j"), fresh_dir(spark, "c")
+    landing, folder, ckpt = fresh_dir(spark, "landing"), fresh_dir(spark, "store"), fresh_dir(spark, "c")
     first, second = _batch(1, 40, T), _batch(41, 40, T + dt.timedelta(minutes=10))
     _land(spark, landing, first, "a")
-    stream_ingest(spark, landing + "/*", readings, rejects, ckpt)
+    stream_ingest(spark, landing + "/*", folder, ckpt)
     _land(spark, landing, second, "b")
-    stream_ingest(spark, landing + "/*", readings, rejects, ckpt)
-    stream_ingest(spark, landing + "/*", readings, rejects, ckpt)
+    stream_ingest(spark, landing + "/*", folder, ckpt)
+    stream_ingest(spark, landing + "/*", folder, ckpt)
     expected = ingest.to_readings(ingest.parse_messages(messages(spark, first + second)))
     cols = ["ingest_seq", "event_time", "device", "lux", "lag_s", "is_backfill"]
-    got = sorted(tuple(r) for r in spark.read.parquet(readings).select(*cols).collect())
+    got = sorted(tuple(r) for r in Store(spark, folder).readings.read().select(*cols).collect())
     assert got == sorted(tuple(r) for r in expected.select(*cols).collect())
-    assert spark.read.parquet(rejects).count() == sum(1 for r in first + second if not r[2].startswith("{\""))
+    assert quarantine(Store(spark, folder)).count() == sum(1 for r in first + second if not r[2].startswith("{\""))
 
 
-def test_stream_latest_and_presence(spark):
-    landing = fresh_dir(spark, "landing")
-    table, out, c1, c2 = fresh_dir(spark, "l"), fresh_dir(spark, "p"), fresh_dir(spark, "c"), fresh_dir(spark, "c")
+def test_a_repeated_batch_adds_only_what_is_missing(spark):
+    store = new_store(spark)
+    batch = messages(spark, _batch(1, 40, T))
+    add_batch(store, batch.where("ingest_seq <= 25"), "stream-7")  # as far as it got before it broke off
+    add_batch(store, batch, "stream-7")
+    add_batch(store, batch, "stream-7")
+    rows = store.readings.read().select("ingest_seq").collect() + quarantine(store).select("ingest_seq").collect()
+    assert sorted(r.ingest_seq for r in rows) == list(range(1, 41))
+
+
+def test_stream_latest(spark):
+    landing, table, ckpt = fresh_dir(spark, "landing"), fresh_dir(spark, "l"), fresh_dir(spark, "c")
     rows = _batch(1, 30, T) + _batch(31, 10, T + dt.timedelta(minutes=30))
-    _land(spark, landing, rows[:30], "a")
-    stream_latest(spark, landing + "/*", table, c1)
-    stream_presence(spark, landing + "/*", out, c2)
-    _land(spark, landing, rows[30:], "b")
-    stream_latest(spark, landing + "/*", table, c1)
-    stream_presence(spark, landing + "/*", out, c2)
-    parsed = ingest.parse_messages(messages(spark, rows))
-    batch_latest = L.latest_per_device(ingest.to_readings(parsed)).select("device", "ingest_seq")
+    for part, name in ((rows[:30], "a"), (rows[30:], "b")):
+        _land(spark, landing, part, name)
+        stream_latest(spark, landing + "/*", table, ckpt)
+    batch_latest = L.latest_per_device(ingest.to_readings(ingest.parse_messages(messages(spark, rows)))).select("device", "ingest_seq")
     assert sorted(tuple(r) for r in spark.read.parquet(table).select("device", "ingest_seq").collect()) == sorted(
         tuple(r) for r in batch_latest.collect())
-    intervals = S.presence_intervals(ingest.heartbeats(parsed))
-    end = max(r[3] for r in rows)
-    closed = intervals.filter(F.col("online_until") <= F.lit(end))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("device", "online_from", "online_until", "n").collect())
-    assert got == sorted(tuple(r) for r in closed.select("device", "online_from", "online_until", "n").collect())
 
 
-def test_stream_status_times_out_silent_devices(spark):
-    import time
+def test_key_table_grows_its_buckets_with_the_fleet(spark):
+    table = fresh_dir(spark, "k")
+
+    def batch(ids, value):
+        return spark.createDataFrame([(f"d{i}", value) for i in ids], "device string, v int")
+
+    sinks.merge_by_key(batch(range(20), 1), table, bucket_rows=30)
+    assert {r.bucket for r in spark.read.parquet(table).select("bucket").distinct().collect()} == {0}
+    sinks.merge_by_key(batch(range(10, 90), 2), table, bucket_rows=30)
+    buckets = spark.read.parquet(table).groupBy("bucket").count().collect()
+    assert len(buckets) > 4 and max(r["count"] for r in buckets) <= 30
+    before = set(spark.read.parquet(table).inputFiles())
+    sinks.merge_by_key(batch([0], 3), table, bucket_rows=30)
+    assert len({f.split("/")[-2] for f in before - set(spark.read.parquet(table).inputFiles())}) == 1
+    assert {r.device: r.v for r in spark.read.parquet(table).collect()} == {"d0": 3} | {f"d{i}": 1 + (i >= 10) for i in range(1, 90)}
+
+
+def _until(check, seconds=90):
+    """The first true value of ``check()``; None if there is none in time."""
+    end = time.time() + seconds
+    while time.time() < end:
+        try:
+            if found := check():
+                return found
+        except Exception:  # nothing has been written yet
+            pass
+        time.sleep(0.5)
+    return None
 
-    from fleetlake.streaming.status import stream_status
 
+def test_stream_presence_keeps_periods_whole_when_a_device_lands_late(spark):
+    landing, out, ckpt = fresh_dir(spark, "landing"), fresh_dir(spark, "p"), fresh_dir(spark, "c")
+
+    def beats(device, *seconds):
+        return [(1000 * s + ord(device), "fleet/sensors", json.dumps({"device": device}), T + dt.timedelta(seconds=s)) for s in seconds]
+
+    first = beats("a", 0, 10, 100, 110) + beats("b", 0, 15)
+    late = beats("b", 30, 40, 80)
+    last = beats("a", 400, 405)
+    [q] = stream_presence(spark, landing + "/*", out, ckpt, patience_s=8, trigger="1 second")
+    try:
+        _land(spark, landing, first, "a")
+        assert _until(lambda: spark.read.parquet(out).count() == 1)  # a's first period; b waits although a has moved on
+        _land(spark, landing, late, "b")
+        assert _until(lambda: spark.read.parquet(out).count() == 2)
+        _land(spark, landing, last, "c")
+        closed = S.presence_intervals(ingest.heartbeats(ingest.parse_messages(messages(spark, first + late + last))))
+        closed = closed.filter(F.col("online_until") <= F.lit(T + dt.timedelta(seconds=405)))
+        expected = sorted(tuple(r) for r in closed.select("device", "online_from", "online_until", "n").collect())
+        assert len(expected) == 4
+        columns = ["device", "online_from", "online_until", "n"]
+        assert _until(lambda: sorted(tuple(r) for r in spark.read.parquet(out).select(*columns).collect()) == expected)
+    finally:
+        q.stop()
+
+
+def test_stream_status_times_out_silent_devices(spark):
     landing = fresh_dir(spark, "landing")
     table, ckpt = fresh_dir(spark, "s"), fresh_dir(spark, "c")
     rows = [(1, "fleet/sensors", json.dumps({"device": "a", "ip": "192.0.2.7", "rssi": -40}), T),
@@ -122,7 +177,7 @@ def test_stream_minutes_takes_late_readings_for_fifteen_minutes(spark):
     late = [_sent(3, 1260, 1190, device="a", lux=7.0), _sent(4, 1260, 10, device="a", lux=90.0), _sent(5, 1260, 1205, device="a", lux=15.0)]
     _land(spark, landing, late, "b")
     stream_minutes(spark, landing + "/*", table, ckpt, trigger=None, wait=True)
-    got = sorted((r.minute.replace(tzinfo=None), r.lux, r.n) for r in spark.read.parquet(table).collect())
+    got = sorted((r.minute.replace(tzinfo=None), r.lux, r.n) for r in fast_minutes(spark, table).read().collect())
     start = T.replace(tzinfo=None)
     # The reading twenty minutes late no longer counts; the batch repair adds it to the stored tier.
     assert got == [(start, 10.0, 1), (start + dt.timedelta(minutes=19), 7.0, 1), (start + dt.timedelta(minutes=20), 10.0, 2)]

@@ -86,9 +86,9 @@ def test_upsert_rewrites_only_touched_dates_and_is_idempotent(spark):
     store = S.new_store(spark)
     S.import_minutes(store, existing)
     untouched = {f for f in store.minutes.read().inputFiles() if "2026-03-02" in f}
-    assert S.upsert_minutes(store, fresh) == ["2026-03-01"]
+    assert S.upsert_minutes(store.minutes, fresh) == ["2026-03-01"]
     first = sorted((r.device, r.minute, r.lux, r.n) for r in store.minutes.read().collect())
-    S.upsert_minutes(store, fresh)
+    S.upsert_minutes(store.minutes, fresh)
     second = sorted((r.device, r.minute, r.lux, r.n) for r in store.minutes.read().collect())
     assert untouched <= set(store.minutes.read().inputFiles())
     assert first == second
