@@ -6,6 +6,8 @@ Buckets are aligned to the UTC clock; labels show local wall time.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def clamp_hours(hours) -> int:
         return 24
     if isinstance(hours, int):
         value = hours
-    elif isinstance(hours, str) and hours.strip().lstrip("-").isdigit():
+    elif isinstance(hours, str) and re.fullmatch(r"[+-]?[0-9]+", hours.strip()):
         value = int(hours.strip())
     else:
         return 24

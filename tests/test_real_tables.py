@@ -301,12 +301,17 @@ def test_host_series(spark, tables):
     assert got == keep
 
 
-def test_short_windows_parse_only_their_messages(spark, tables):
+def test_short_windows_parse_only_their_messages(spark, tables, monkeypatch):
+    monkeypatch.setattr(inputs, "_STORED", {})
     since = dt.datetime(2026, 3, 8)
     window = inputs.readings(spark, tables, since=since)
     every = inputs.readings(spark, tables).filter(F.col("event_time") >= F.lit("2026-03-08 00:00:00").cast("timestamp"))
     assert sorted(r.ingest_seq for r in window.select("ingest_seq").collect()) == sorted(r.ingest_seq for r in every.select("ingest_seq").collect())
-    assert inputs.accepted_messages(spark, tables, since).count() < inputs.accepted_messages(spark, tables).count()
+    (copies,) = inputs._STORED.values()
+    assert spark.read.parquet(copies[since]).count() < spark.read.parquet(copies[None]).count()
+    # A later window is answered from a copy that covers it.
+    inputs.accepted_messages(spark, tables, dt.datetime(2026, 3, 8, 12))
+    assert copies.keys() == {since, None}
     plan = inputs.parsed_messages(spark, tables, since)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(received_at" in plan
 
@@ -320,7 +325,7 @@ def test_refresh_replaces_only_the_last_minutes(spark, tables):
     assert fresh and got == stored | fresh
 
 
-def test_presence_and_gaps_shuffle_at_most_three_times(spark, tables):
-    for report in (reports.presence_intervals, reports.detect_gaps):
+def test_ordered_reports_shuffle_at_most_three_times(spark, tables):
+    for report in (reports.presence_intervals, reports.detect_gaps, reports.detect_reboots, reports.device_inventory, reports.link_health_report):
         plan = report(spark, tables)._jdf.queryExecution().executedPlan().toString()
         assert 1 <= plan.count("Exchange hashpartitioning") <= 3

@@ -50,7 +50,7 @@ def test_rollup_series_cutoff_is_strict(spark):
 
 
 def test_clamp_hours():
-    assert [S.clamp_hours(h) for h in (0, "x", 25, 48, 49, 99999, 2.5, "12")] == [1, 24, 25, 48, 49, 9600, 24, 12]
+    assert [S.clamp_hours(h) for h in (0, "x", 25, 48, 49, 99999, 2.5, "12", "--5", "+5", " -3 ")] == [1, 24, 25, 48, 49, 9600, 24, 12, 24, 5, 1]
 
 
 def test_tiered_series_picks_one_tier(spark):
