@@ -1,10 +1,11 @@
 """Exact top-k search by BM25 over an inverted index cut into shards.
 
-Every shard holds postings with the largest weight of each block of documents.  A
-query adds up its terms from the strongest on until no unseen document and few of the
-seen ones can still enter its top k; block maxima then rule out more of these, and only
-the rest are scored in full.  Document frequencies and the mean length come from the
-whole corpus, so the shards' results merge exactly.
+A shard keeps the largest weight that each frequent term has in each block of documents.
+A query adds up its rare terms from their short posting lists; with the block maxima of its
+frequent terms this bounds the score of every document in a block.  Blocks are scored from
+the highest bound on, and once a bound falls below the k-th best score the other blocks are
+skipped.  Document frequencies and the mean length come from the whole corpus, so the
+shards' results merge exactly.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ K1, B = 1.2, 0.75
 #: A shard has about so many postings, which bounds the memory of its task.
 SHARD_POSTINGS = 5_000_000
 BLOCK_DOCS = 64
-#: The most frequent terms of a shard also have a weight for every document in a table.
-FULL_ROWS = 256
+#: Weights of frequent terms that a shard keeps for all its documents; as many terms are
+#: frequent as fit in.
+TABLE_CELLS = 1_000_000
+#: Table weights are rounded, so bounds allow for this relative error.
+_SLACK = 1e-4
 
 _WORD = re.compile(r"\w+")
 _ROWS = "doc_id long, size int, terms binary, counts binary"
@@ -77,7 +81,7 @@ class Shard:
     """An inverted index of some documents, with block maxima and each document's own terms."""
 
     def __init__(self, rows: pd.DataFrame, mean_size: float):
-        rows = rows.sort_values("doc_id")
+        rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
         self.ids = rows.doc_id.to_numpy()
         each = [np.frombuffer(t, np.int64) for t in rows.terms]
         self.sizes = np.array([len(t) for t in each], np.int64)
@@ -88,23 +92,20 @@ class Shard:
         norm = K1 * (1 - B + B * rows["size"].to_numpy() / mean_size)
         self.weight = count * (K1 + 1) / (count + norm[doc])
         order = np.argsort(self.term, kind="stable")
-        self.post_doc, self.post_weight = doc[order], self.weight[order]
+        self.post_doc, self.post_weight = doc[order].astype(np.int32), self.weight[order]
         self.frequency = np.bincount(self.term, minlength=len(self.vocabulary))
         self.first = np.cumsum(self.frequency) - self.frequency
-        block = self.term[order] * (len(self.ids) // BLOCK_DOCS + 1) + self.post_doc // BLOCK_DOCS
-        at = np.flatnonzero(np.diff(block, prepend=-1))
-        self.block = self.post_doc[at] // BLOCK_DOCS
-        self.block_most = np.maximum.reduceat(self.post_weight, at) if len(at) else np.zeros(0)
-        self.blocks = np.bincount(self.term[order][at], minlength=len(self.vocabulary))
-        self.block_first = np.cumsum(self.blocks) - self.blocks
-        self.most = np.maximum.reduceat(self.post_weight, self.first) if len(at) else np.zeros(0)
         self.asked = np.zeros(len(self.vocabulary))
-        common = np.argsort(-self.frequency, kind="stable")[:FULL_ROWS]
-        self.row = np.full(len(self.vocabulary), -1)
-        self.row[common] = np.arange(len(common))
-        self.full = np.zeros((len(common), len(self.ids)))
+        blocks = -(-len(self.ids) // BLOCK_DOCS)
+        common = np.argsort(-self.frequency, kind="stable")[: TABLE_CELLS // (blocks * BLOCK_DOCS)]
+        self.column = np.full(len(self.vocabulary), -1)
+        self.column[common] = np.arange(len(common))
+        table = np.zeros((blocks * BLOCK_DOCS, len(common)), np.float32)
         post = _spans(self.first[common], self.frequency[common])
-        self.full[np.repeat(np.arange(len(common)), self.frequency[common]), self.post_doc[post]] = self.post_weight[post]
+        table[self.post_doc[post], np.repeat(np.arange(len(common)), self.frequency[common])] = self.post_weight[post]
+        # By block and term, so that a search reads only the terms it asks for.
+        self.table = np.ascontiguousarray(table.reshape(blocks, BLOCK_DOCS, len(common)).transpose(0, 2, 1))
+        self.block_most = self.table.max(2)
 
     def search(self, terms: np.ndarray, idf: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """doc_ids and scores of the ``k`` best documents but ``own``, ties to the smaller doc_id."""
@@ -112,36 +113,33 @@ class Shard:
         there = at < len(self.vocabulary)
         there[there] = self.vocabulary[at[there]] == terms[there]
         at, idf = at[there], idf[there]
-        order = np.argsort(-idf * self.most[at], kind="stable")
-        at, idf = at[order], idf[order]
-        rest = np.append(np.cumsum((idf * self.most[at])[::-1])[::-1], 0.0)
-        work = np.cumsum(self.frequency[at])
-        seen, i, bar, few = np.zeros(len(self.ids)), 0, 0.0, False
-        mine = np.searchsorted(self.ids, own)
-        mine = mine if mine < len(self.ids) and self.ids[mine] == own else None
-        while i < len(at) and not (few and bar > rest[i]):
-            j = max(i + 1, int(np.searchsorted(work, (work[i - 1] if i else 0) + 4 * len(self.ids))))
-            row, part = self.row[at[i:j]], idf[i:j]
-            seen += part[row >= 0] @ self.full[row[row >= 0]]
-            rare = at[i:j][row < 0]
-            n = self.frequency[rare]
-            post = _spans(self.first[rare], n)
-            seen += np.bincount(self.post_doc[post], self.post_weight[post] * np.repeat(part[row < 0], n), len(seen))
-            if mine is not None:
-                seen[mine] = 0
-            bar = np.partition(seen, -k)[-k] if len(seen) > k else 0.0
-            i = min(j, len(at))
-            few = np.count_nonzero(seen + rest[i] >= bar) <= len(seen) // 100 + k
-        n = self.blocks[at[i:]]
-        post = _spans(self.block_first[at[i:]], n)
-        room = np.bincount(self.block[post], self.block_most[post] * np.repeat(idf[i:], n), len(self.ids) // BLOCK_DOCS + 1)
-        able = np.flatnonzero((seen > 0) & (seen + np.repeat(room, BLOCK_DOCS)[: len(seen)] >= bar * (1 - 1e-9)))
+        rare = self.column[at] < 0
+        n = self.frequency[at[rare]]
+        post = _spans(self.first[at[rare]], n)
+        score = np.bincount(self.post_doc[post], self.post_weight[post] * np.repeat(idf[rare], n), self.table.shape[0] * BLOCK_DOCS)
+        score = score.astype(np.float64, copy=False).reshape(-1, BLOCK_DOCS)
+        column, frequent = self.column[at[~rare]], idf[~rare].astype(np.float32)
+        bound = (score.max(1) + self.block_most[:, column] @ frequent) * (1 + _SLACK)
+        order = np.argsort(-bound)
+        mine = np.flatnonzero(self.ids == own)
+        seen, step, bar = 0, 4, 0.0
+        while seen < len(order) and bound[order[seen]] >= bar:
+            part = order[seen : seen + step]
+            score[part] += frequent @ self.table[part[:, None], column]
+            score.ravel()[mine] = 0
+            seen, step = seen + len(part), 2 * step
+            found = score[order[:seen]].ravel()
+            bar = np.partition(found, -k)[-k] if len(found) > k else 0.0
+        visited = np.zeros(score.shape, bool)
+        visited[order[:seen]] = True
+        able = np.flatnonzero((visited & (score > 0) & (score >= bar * (1 - _SLACK))).ravel())
+        # Added up term by term, so that equal documents get equal scores.
         self.asked[at] = idf
         own_terms = _spans(self.starts[able], self.sizes[able])
-        score = np.bincount(np.repeat(np.arange(len(able)), self.sizes[able]), self.asked[self.term[own_terms]] * self.weight[own_terms], len(able))
+        exact = np.bincount(np.repeat(np.arange(len(able)), self.sizes[able]), self.asked[self.term[own_terms]] * self.weight[own_terms], len(able))
         self.asked[at] = 0
-        best = np.lexsort((self.ids[able], -score))[:k]
-        return self.ids[able][best], score[best]
+        best = np.lexsort((self.ids[able], -exact))[:k]
+        return self.ids[able][best], exact[best]
 
 
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -175,11 +173,18 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         .join(in_docs, "term")
         .groupBy("query_id")
         .agg(F.array_sort(F.collect_list(F.struct("term", idf.alias("idf")))).alias("asks"))
+        .select("query_id", "asks.term", "asks.idf")
+    )
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch.query_id, "terms": [t.tobytes() for t in batch.term], "counts": [i.tobytes() for i in batch.idf]})
+
+    # Queries travel like documents, marked by their size, with weights for counts.
+    own = index.select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "size", "terms", "counts")
+    sent = weighted.mapInPandas(packed, "doc_id long, terms binary, counts binary").select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "doc_id", F.lit(-1).alias("size"), "terms", "counts"
     )
-    no_terms = F.lit(None).cast("array<struct<term:bigint,idf:double>>")
-    own = index.dropDuplicates(["doc_id"]).select(F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard"), "doc_id", "size", "terms", "counts", no_terms.alias("asks"))
-    empty = F.lit(None).cast("binary")
-    sent = weighted.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("query_id").alias("doc_id"), F.lit(-1).alias("size"), empty.alias("terms"), empty.alias("counts"), "asks")
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, held, shard = None, [], None
@@ -195,9 +200,8 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
                 if shard is None:
                     continue
                 found = []
-                for query, asks in zip(rows.doc_id, rows.asks):
-                    terms = np.array([a["term"] for a in asks], np.int64)
-                    best = shard.search(terms, np.array([a["idf"] for a in asks]), query, k)
+                for query, terms, idf in zip(rows.doc_id, rows.terms, rows["counts"]):
+                    best = shard.search(np.frombuffer(terms, np.int64), np.frombuffer(idf), query, k)
                     found += [(query, doc_id, score) for doc_id, score in zip(*best)]
                 yield pd.DataFrame(found, columns=["query_id", "doc_id", "score"])
 
