@@ -77,7 +77,7 @@ class ByteBpe:
 
     def whole(self, text: str) -> np.ndarray:
         """The text's ids as uint32 numbers, for texts whose words seldom come back."""
-        return self._bpe.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._bpe.encode_ordinary(text), np.uint32)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian uint32 bytes."""
