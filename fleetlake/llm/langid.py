@@ -24,8 +24,7 @@ UNKNOWN = "und"
 DIMS = 16384
 #: Labelled texts used for fitting, over all languages together.
 SAMPLE_ROWS = 6000
-#: At most so many of them of one language.  Up to 1000 rows a group, Spark drops the others
-#: before it gathers the group, so a very common language doesn't fill a task.
+#: At most so many of them of one language.
 LANGUAGE_ROWS = 1000
 CENTROIDS = 4
 #: Cosine distance to the nearest centroid beyond which a text is rejected.  Short texts
@@ -121,11 +120,18 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """
     prepare(docs.sparkSession)
     labelled = docs.select("doc_id", "lang").where("lang is not null and doc_id is not null")
-    languages = labelled.select("lang").distinct().count()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    most = max(1, min(LANGUAGE_ROWS, sample_rows // max(1, sizes.count())))
+    # Three times as many rows as wanted, those with the smallest hashes, go on to be ranked,
+    # so a language's task stays small however common it is.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    order = Window.partitionBy("lang").orderBy("draw", "doc_id")
     chosen = (
-        labelled.withColumn("turn", F.row_number().over(order))
-        .where(F.col("turn") <= max(1, min(LANGUAGE_ROWS, sample_rows // max(1, languages))))
+        labelled.join(sizes, "lang")
+        .withColumn("draw", draw)
+        .where(F.col("draw") * F.col("size") < 3 * most)
+        .withColumn("turn", F.row_number().over(order))
+        .where(F.col("turn") <= most)
         .select("doc_id")
         .distinct()
     )
