@@ -1,4 +1,4 @@
-"""What nodes at a site measured: forecast accuracy, plant growth diary, monthly climate."""
+"""What nodes at a site measured: forecast accuracy, sensor errors, plant growth diary, monthly climate."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from fleetlake import config
 from fleetlake.functions import numeric as N
 from fleetlake.functions.timefmt import local_time, minus_seconds
 
+#: Measures of nodes and what the weather service calls them.
+SERVICE_NAMES = {"temperature": "temperature_2m", "humidity": "relative_humidity_2m", "pressure": "pressure_msl"}
+FULL_MINUTE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
 FULL_HOUR = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:00$"
 
 
@@ -44,6 +47,26 @@ def forecast_accuracy(
     return errors.select("site", "lead_day", "n", N.mean_from_parts("bias", 2).alias("bias"), N.mean_from_parts("mae", 2).alias("mae"))
 
 
+def calibrate_nodes(
+    forecasts: DataFrame, minutes: DataFrame, placements: DataFrame, offset_seconds: int = config.LOCAL_OFFSET_SECONDS
+) -> DataFrame:
+    """What to add to each node's measures so that they agree with the weather service at its site.
+
+    Current conditions of the service stand for the fifteen minutes from their time on.
+    """
+    wall = F.when(F.col("current.time").rlike(FULL_MINUTE), F.try_to_timestamp(F.col("current.time"), F.lit("yyyy-MM-dd'T'HH:mm")))
+    service = forecasts.withColumn("__from", minus_seconds(wall, offset_seconds)).filter(F.col("__from").isNotNull()).select(
+        "site", "current", F.explode(F.expr("sequence(__from, __from + interval 14 minutes, interval 1 minute)")).alias("minute")
+    )
+    met = at_sites(minutes, placements).join(service, ["site", "minute"])
+    both = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("node"), F.col("current")[c].alias("service")) for m, c in SERVICE_NAMES.items()]
+    # Decimals keep differences exact.
+    error = F.col("service").cast("decimal(18,6)") - F.col("node").cast("decimal(18,6)")
+    pairs = met.select("device", F.inline(F.array(*both))).select("device", "measure", error.alias("error")).filter(F.col("error").isNotNull())
+    errors = pairs.groupBy("device", "measure").agg(F.count(F.lit(1)).alias("n"), *N.mean_parts(F.col("error"), "e"))
+    return errors.select("device", "measure", "n", N.mean_from_parts("e", 2).alias("correction"))
+
+
 def growth_diary(
     photos: DataFrame, minutes: DataFrame, placements: DataFrame, offset_seconds: int = config.LOCAL_OFFSET_SECONDS
 ) -> DataFrame:

@@ -254,6 +254,12 @@ def link_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.link_health_report(inputs.readings(spark, tables_dir))
 
 
+def outage_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silence of an outdoor node: restart or lost link, and what became of its samples."""
+    readings = inputs.readings(spark, tables_dir).unionByName(inputs.spool_readings(spark, tables_dir), allowMissingColumns=True)
+    return diag.outage_causes(presence_intervals(spark, tables_dir), readings)
+
+
 def backfill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diag.backfill_report(inputs.readings(spark, tables_dir))
 
@@ -366,6 +372,11 @@ def photo_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return photo_ops.photo_coverage(daytime_filter(spark, tables_dir))
 
 
+def timelapse_reel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each camera's time-lapse film at an even pace."""
+    return photo_ops.timelapse_reel(daytime_filter(spark, tables_dir))
+
+
 def read_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity and block sizes of every archived fetch (the storing job is ``maintenance.read_forecasts_job``)."""
     return fc.read_forecasts(_table(spark, tables_dir, "forecasts"))
@@ -380,6 +391,12 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.forecast_accuracy(*tables)
 
 
+def calibrate_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections for each node's sensors from the weather service at its site."""
+    tables = [_table(spark, tables_dir, name) for name in ("forecasts", "recent_minutes", "placements")]
+    return climate.calibrate_nodes(*tables)
+
+
 def growth_diary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daytime images of each camera and day beside the weather at its site."""
     minutes, placements = (_table(spark, tables_dir, name) for name in ("recent_minutes", "placements"))
