@@ -24,6 +24,8 @@ UNKNOWN = "und"
 DIMS = 16384
 #: Labelled texts used for fitting, over all languages together.
 SAMPLE_ROWS = 6000
+#: So many languages, the most common ones, are thinned out before their rows are ranked.
+COMMON_LANGUAGES = 1000
 #: At most so many of them of one language.
 LANGUAGE_ROWS = 1000
 CENTROIDS = 4
@@ -122,14 +124,15 @@ def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     labelled = docs.select("doc_id", "lang").where("lang is not null and doc_id is not null")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
     most = max(1, min(LANGUAGE_ROWS, sample_rows // max(1, sizes.count())))
-    # Three times as many rows as wanted, those with the smallest hashes, go on to be ranked,
-    # so a language's task stays small however common it is.
+    # Of common languages three times as many rows as wanted, those with the smallest hashes,
+    # go on to be ranked, so a language's task stays small however common it is.
+    common = F.broadcast(sizes.orderBy(F.desc("size"), "lang").limit(COMMON_LANGUAGES))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     order = Window.partitionBy("lang").orderBy("draw", "doc_id")
     chosen = (
-        labelled.join(sizes, "lang")
+        labelled.join(common, "lang", "left")
         .withColumn("draw", draw)
-        .where(F.col("draw") * F.col("size") < 3 * most)
+        .where(F.col("size").isNull() | (F.col("draw") * F.col("size") < 3 * most))
         .withColumn("turn", F.row_number().over(order))
         .where(F.col("turn") <= most)
         .select("doc_id")
